@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.binning import bin_edges, bin_index, histogram_range, usable
+from ..functions.binning import bin_edges, double_sql, histogram_range, usable, with_bins
 
 
 def _ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -27,9 +27,14 @@ def _ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, flo
 
 
 def _grid(df: DataFrame, columns: Sequence[str], edges: dict[str, list[float]], bins: int) -> DataFrame:
-    spark = df.sparkSession
-    rows = [(c, i, edges[c][i], edges[c][i + 1]) for c in columns for i in range(bins)]
-    return spark.createDataFrame(rows, "feature string, bin int, bin_lo double, bin_hi double")
+    """Every (feature, bin) with its edges, as a small JVM-side relation."""
+    cells = ", ".join(
+        f"named_struct('feature', '{c}', 'bin', {i}, "
+        f"'bin_lo', {double_sql(edges[c][i])}, 'bin_hi', {double_sql(edges[c][i + 1])})"
+        for c in columns
+        for i in range(bins)
+    )
+    return df.sparkSession.range(1).select(F.expr(f"inline(array({cells}))"))
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
@@ -40,17 +45,11 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFra
     """
     ranges = _ranges(df, columns)
     edges = {c: bin_edges(*ranges[c], bins) for c in columns}
-    tagged = df.select(
+    values = df.select(*[F.when(usable(F.col(c)), F.col(c).cast("double")).alias(c) for c in columns])
+    binned = with_bins(values, edges)
+    tagged = binned.select(
         F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("feature"),
-                        bin_index(F.when(usable(F.col(c)), F.col(c).cast("double")), edges[c]).alias("bin"),
-                    )
-                    for c in columns
-                ]
-            )
+            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"{c}_bin").alias("bin")) for c in columns])
         ).alias("h")
     ).where(F.col("h.bin").isNotNull())
     counts = tagged.groupBy(F.col("h.feature").alias("feature"), F.col("h.bin").alias("bin")).agg(
@@ -80,10 +79,11 @@ def scatter_grid(
     ranges = _ranges(points, [x, y])
     ex = bin_edges(*ranges[x], bins)
     ey = bin_edges(*ranges[y], bins)
-    cells = points.select(
-        bin_index(F.col(x).cast("double"), ex).alias("x_bin"),
-        bin_index(F.col(y).cast("double"), ey).alias("y_bin"),
-        F.col(label),
+    coords = points.select(
+        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"), F.col(label)
+    )
+    cells = with_bins(coords, {"_x": ex, "_y": ey}).select(
+        F.col("_x_bin").alias("x_bin"), F.col("_y_bin").alias("y_bin"), label
     )
     return cells.groupBy("x_bin", "y_bin", label).agg(F.count(F.lit(1)).alias("n"))
 

@@ -19,8 +19,11 @@ _NUMBERS = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: nulls, NaN, distinct values, numeric range, longest text.
 
-    Everything comes from one aggregate over the table; the single result row
-    is unpivoted into one row per column inside Spark.
+    Null, NaN, range and length figures come from one aggregate over the
+    table. Distinct counts come from one more pass that tags every non-null
+    value with its column and counts distinct (column, value) pairs, which
+    keeps the shuffled rows two columns wide. Both results are unpivoted
+    into one row per column inside Spark.
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("n_rows")]
     entries = []
@@ -33,7 +36,6 @@ def column_profile(df: DataFrame) -> DataFrame:
         aggs += [
             F.count(F.when(c.isNull(), 1)).alias(f"null_{i}"),
             (F.count(F.when(F.isnan(c), 1)) if is_double else F.lit(0).cast("bigint")).alias(f"nan_{i}"),
-            F.count_distinct(c).alias(f"distinct_{i}"),
             (F.min(plain).cast("double") if is_number else F.lit(None).cast("double")).alias(f"min_{i}"),
             (F.max(plain).cast("double") if is_number else F.lit(None).cast("double")).alias(f"max_{i}"),
             (F.max(F.length(c)) if is_text else F.lit(None).cast("int")).alias(f"len_{i}"),
@@ -45,14 +47,49 @@ def column_profile(df: DataFrame) -> DataFrame:
                 F.col("n_rows"),
                 F.col(f"null_{i}").alias("n_null"),
                 F.col(f"nan_{i}").alias("n_nan"),
-                F.col(f"distinct_{i}").alias("n_distinct"),
                 F.col(f"min_{i}").alias("min_num"),
                 F.col(f"max_{i}").alias("max_num"),
                 F.col(f"len_{i}").alias("max_length"),
             )
         )
     summary = df.agg(*aggs)
-    return summary.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    stats = summary.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+    distinct = distinct_counts(df)
+    return stats.join(distinct, "column_name", "left").select(
+        "column_name",
+        "data_type",
+        "n_rows",
+        "n_null",
+        "n_nan",
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+        "min_num",
+        "max_num",
+        "max_length",
+    )
+
+
+def _distinct_text(field: T.StructField) -> Column:
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        # -0.0 equals 0.0 and every NaN is one value, as in SQL grouping.
+        c = F.when(c == 0, F.lit(0.0)).when(F.isnan(c), F.lit(float("nan"))).otherwise(c)
+    return c.cast("string")
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Distinct non-null values per column: ``(column_name, n_distinct)``."""
+    tagged = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(f.name).alias("column_name"), _distinct_text(f).alias("v"))
+                    for f in df.schema.fields
+                ]
+            )
+        ).alias("t")
+    ).where(F.col("t.v").isNotNull())
+    pairs = tagged.select(F.col("t.column_name").alias("column_name"), F.col("t.v").alias("v")).distinct()
+    return pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
 
 
 def dedupe_rows(df: DataFrame, columns: list[str], count_name: str = "n_copies") -> DataFrame:

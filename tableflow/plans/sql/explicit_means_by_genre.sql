@@ -1,6 +1,6 @@
 WITH tagged AS (
   SELECT s.explicit, s.danceability, s.energy, unnest(list_distinct(list_filter(
-      list_transform(string_split(coalesce(s.genre, ''), ','), x -> lower(trim(x))), x -> x <> ''))) AS tag
+      list_transform(string_split(coalesce(s.genre, ''), ','), lambda x: lower(trim(x))), lambda x: x <> ''))) AS tag
   FROM songs s WHERE s.explicit IS NOT NULL)
 SELECT tag, explicit, count(*) AS n_rows,
        avg(CASE WHEN NOT isnan(danceability) THEN danceability END) AS avg_danceability,

@@ -1,6 +1,6 @@
 WITH tagged AS (
   SELECT s.year, unnest(list_distinct(list_filter(
-      list_transform(string_split(coalesce(s.genre, ''), ','), x -> lower(trim(x))), x -> x <> ''))) AS tag
+      list_transform(string_split(coalesce(s.genre, ''), ','), lambda x: lower(trim(x))), lambda x: x <> ''))) AS tag
   FROM songs s WHERE s.year IS NOT NULL),
 n AS (SELECT year, count(*) AS n_year FROM songs WHERE year IS NOT NULL GROUP BY year),
 sh AS (SELECT t.year, t.tag, count(*) / any_value(n.n_year) AS share

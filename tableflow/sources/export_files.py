@@ -166,17 +166,58 @@ def has_all(header: Column, names: Sequence[str]) -> Column:
     return F.forall(F.array(*[F.lit(n) for n in names]), lambda n: F.array_contains(header, n))
 
 
-def mapped_values(fields: Column, header: Column | None) -> dict[str, Column]:
-    """Raw text of each catalog column: by header name, or by position when
-    ``header`` is None. A column missing from the header or the record is null."""
-    out = {}
-    for i, name in enumerate(SONG_COLUMNS):
-        if header is None:
-            pos = F.lit(i)
-        else:
-            pos = F.array_position(header, F.lit(name)) - 1
-        out[name] = F.when(pos >= 0, F.get(fields, pos.cast("int")))
-    return out
+def raw_values(records: DataFrame, lines: DataFrame, headed: Column, by_position: Column) -> DataFrame:
+    """Records with their fields and the raw text of every catalog column.
+
+    ``headed`` says whether the file's line 1 is a header (that line is then
+    not a record); ``by_position`` says whether fields follow the catalog
+    column order instead of the header names. Each step is its own
+    projection, so the field split and the header lookups run once per row.
+    """
+    joined = with_headers(records, lines)
+    split = joined.select(
+        "file_name",
+        "landed_at",
+        "record_line",
+        "text",
+        "header",
+        split_fields(F.col("text")).alias("fields"),
+        headed.alias("headed"),
+        by_position.alias("by_position"),
+    ).where(~(F.col("headed") & (F.col("record_line") == 1)))
+    positions = split.select(
+        "*",
+        *[
+            F.when(F.col("by_position"), F.lit(i))
+            .otherwise(F.array_position("header", F.lit(name)) - 1)
+            .cast("int")
+            .alias(f"_pos_{i}")
+            for i, name in enumerate(SONG_COLUMNS)
+        ],
+    )
+    return positions.select(
+        "file_name",
+        "landed_at",
+        "record_line",
+        "text",
+        "header",
+        "fields",
+        "headed",
+        *[
+            F.when(F.col(f"_pos_{i}") >= 0, F.get("fields", F.col(f"_pos_{i}"))).alias(f"_raw_{i}")
+            for i in range(len(SONG_COLUMNS))
+        ],
+    )
+
+
+def typed_values(raw: DataFrame) -> DataFrame:
+    """Add each catalog column, typed, and ``_ok_<i>`` saying whether its text converted."""
+    converted = [convert(F.col(f"_raw_{i}"), kind) for i, (_, kind) in enumerate(SONG_FIELDS)]
+    return raw.select(
+        "*",
+        *[value.alias(name) for (name, _), (value, _) in zip(SONG_FIELDS, converted)],
+        *[ok.alias(f"_ok_{i}") for i, (_, ok) in enumerate(converted)],
+    )
 
 
 def parse_lenient(records: DataFrame, lines: DataFrame) -> DataFrame:
@@ -187,17 +228,9 @@ def parse_lenient(records: DataFrame, lines: DataFrame) -> DataFrame:
     fields are null, surplus fields are dropped and values that do not
     convert are null.
     """
-    joined = with_headers(records, lines).withColumn("fields", split_fields(F.col("text")))
     headed = F.coalesce(F.array_contains("header", "artist"), F.lit(False))
-    rows = joined.where(~(headed & (F.col("record_line") == 1)))
-    by_name = mapped_values(F.col("fields"), F.col("header"))
-    by_pos = mapped_values(F.col("fields"), None)
-    cols = []
-    for name, kind in SONG_FIELDS:
-        raw = F.when(headed, by_name[name]).otherwise(by_pos[name])
-        value, _ = convert(raw, kind)
-        cols.append(value.alias(name))
-    return rows.select("file_name", "record_line", *cols)
+    raw = raw_values(records, lines, headed, ~headed)
+    return typed_values(raw).select("file_name", "record_line", *SONG_COLUMNS)
 
 
 def parse_validated(records: DataFrame, lines: DataFrame) -> DataFrame:
@@ -210,28 +243,21 @@ def parse_validated(records: DataFrame, lines: DataFrame) -> DataFrame:
     the field count differs from the header's, and ``bad_value`` when a
     field does not convert to its column's type.
     """
-    joined = with_headers(records, lines).withColumn("fields", split_fields(F.col("text")))
     headed = F.coalesce(has_all(F.col("header"), SONG_COLUMNS), F.lit(False))
-    rows = joined.where(~(headed & (F.col("record_line") == 1)))
-    by_name = mapped_values(F.col("fields"), F.col("header"))
-    values, oks = [], []
-    for name, kind in SONG_FIELDS:
-        value, ok = convert(by_name[name], kind)
-        values.append(value.alias(name))
-        oks.append(ok)
+    typed = typed_values(raw_values(records, lines, headed, F.lit(False)))
     all_ok = F.lit(True)
-    for ok in oks:
-        all_ok = all_ok & ok
+    for i in range(len(SONG_COLUMNS)):
+        all_ok = all_ok & F.col(f"_ok_{i}")
     reason = (
-        F.when(~headed, F.lit("no_header"))
+        F.when(~F.col("headed"), F.lit("no_header"))
         .when(F.size("fields") != F.size("header"), F.lit("field_count"))
         .when(~all_ok, F.lit("bad_value"))
     )
-    return rows.select(
+    return typed.select(
         "file_name",
         "landed_at",
         F.col("record_line").cast("int").alias("line_no"),
         "text",
         reason.alias("reason"),
-        *values,
+        *SONG_COLUMNS,
     )
