@@ -166,7 +166,9 @@ def upsert_songs(catalog: DataFrame, incoming: DataFrame) -> DataFrame:
     The identity is the normalised (artist, title). Catalog rows whose
     identity appears among the received rows are replaced by the latest
     received row of that identity (ties broken by the row values, so a rerun
-    picks the same row); rows without identity are kept as they are.
+    picks the same row). Received rows without identity are added as they
+    are, replacing catalog rows equal to them in every column including
+    ``received_at``, so merging the same rows twice gives the same table.
     """
     cols = [*SONG_COLUMNS, "received_at"]
     cat = catalog if "received_at" in catalog.columns else catalog.withColumn(
@@ -182,6 +184,15 @@ def upsert_songs(catalog: DataFrame, incoming: DataFrame) -> DataFrame:
         .select(*[F.col(f"r.{c}").alias(c) for c in cols])
     )
     ids = inc.where(has_id).select("_artist_key", "_title_key").distinct()
-    kept = lookup_join(cat, ids, ["_artist_key", "_title_key"], "left_anti").select(*cols)
+    kept_with_id = lookup_join(cat.where(has_id), ids, ["_artist_key", "_title_key"], "left_anti")
     no_id = inc.where(~has_id).select(*cols)
-    return kept.unionByName(no_id).unionByName(latest)
+    merged_rows = no_id.select(F.struct(*cols).alias("_row")).distinct()
+    kept_without_id = lookup_join(
+        cat.where(~has_id).withColumn("_row", F.struct(*cols)), merged_rows, "_row", "left_anti"
+    )
+    return (
+        kept_with_id.select(*cols)
+        .unionByName(kept_without_id.select(*cols))
+        .unionByName(no_id)
+        .unionByName(latest)
+    )
