@@ -250,6 +250,14 @@ def quarantine_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.quarantine_records(_lines(spark, source_dir))
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.quarantine_summary(_lines(spark, source_dir))
+
+
+def late_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.late_files(_lines(spark, source_dir))
+
+
 def infer_catalog_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return loading.infer_catalog_schema(_lines(spark, source_dir))
 

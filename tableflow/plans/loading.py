@@ -85,6 +85,24 @@ def quarantine_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Rejected records per file and reason, with the first rejected line."""
+    return (
+        quarantine_records(lines)
+        .groupBy("file_name", "reason")
+        .agg(F.count(F.lit(1)).alias("n_records"), F.min("line_no").alias("first_line_no"))
+    )
+
+
+def late_files(lines: DataFrame, close_after_days: int = 7) -> DataFrame:
+    """Files that landed more than ``close_after_days`` days after their drop date."""
+    return (
+        file_facts(lines)
+        .where(F.col("days_late") > close_after_days)
+        .select("file_name", "drop_date", "landed_at", "days_late")
+    )
+
+
 def _utc_date(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 

@@ -36,10 +36,11 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session; the library never invents a
-    machine-local folder, so the setting must be present.
+    The setting is read from the session, falling back to the checkpoint
+    folder set on the SparkContext; the library never invents a
+    machine-local folder, so one of them must be present.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at storage shared by all executors"
@@ -51,19 +52,29 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the shared root."""
     path = f"{shared_root(spark)}/tableflow/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
-        os.makedirs(_local(path), exist_ok=True)
+        local = path[len("file:") :] if path.startswith("file:") else path
+        os.makedirs(local, exist_ok=True)
     return path
 
 
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one Parquet table of a source folder, ``<source_dir>/<table>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over all cores when its input gives fewer partitions.
+
+    Large inputs already arrive in many splits and are returned unchanged;
+    a small input held in one file with one row group would otherwise be
+    parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the copy.
 

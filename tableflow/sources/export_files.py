@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import lookup_join
+from ..session import spread
 from ..schema import SONG_COLUMNS, SONG_FIELDS
 
 # A field: a quoted run (with doubled quotes inside) or anything up to a comma.
@@ -40,10 +41,14 @@ _BOOL_TOKENS = ["true", "false", "1", "0"]
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Drop a leading byte-order mark from line 1 and a final carriage return."""
+    """Drop a leading byte-order mark from line 1 and a final carriage return.
+
+    Lines are spread over all cores first when the input is a handful of
+    splits, since everything downstream is per-line work.
+    """
     text = F.regexp_replace(F.col("text"), "\r$", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    return lines.withColumn("text", text)
+    return spread(lines).withColumn("text", text)
 
 
 def _quote_count(text: Column) -> Column:

@@ -22,14 +22,17 @@ def drop_table(spark: SparkSession, name: str) -> None:
 def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Store ``df`` as table ``name`` at ``path``, replacing any earlier table.
 
-    The old entry is dropped first, then the rows are written in full and the
-    stored table is returned, so callers read what was written rather than
-    recomputing the input plan. Parquet files are replaced as a whole; a
+    The rows are written in full to ``path`` first; only then is the old
+    catalog entry dropped and the name pointed at the new files. With a fresh
+    ``path`` per run, readers see either the old table or the new one, and a
+    table can be rebuilt from its own rows. The stored table is returned, so
+    callers read what was written rather than recomputing the input plan. A
     transactional format such as Delta can be passed as ``fmt`` where installed.
     """
     spark = df.sparkSession
+    df.write.format(fmt).mode("overwrite").save(path)
     drop_table(spark, name)
-    df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(name)
+    spark.catalog.createTable(name, path=path, source=fmt)
     return spark.table(name)
 
 
