@@ -33,10 +33,14 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType | None = Non
     """Read a folder of headed CSV files.
 
     With a ``schema`` no inference pass runs; without one Spark infers the
-    column types from the values. Quoted fields may span lines.
+    column types from the values. Quoted fields may span lines. An unquoted
+    empty field is null and a quoted empty field the empty string: the null
+    marker is set to a NUL character, which the writer never emits, so only
+    truly empty fields read as null.
     """
     opts = {k: v for k, v in _CSV_OPTIONS.items() if k not in ("emptyValue", "lineSep")}
     opts["multiLine"] = "true"
+    opts["nullValue"] = "\u0000"
     opts.update(options)
     reader = spark.read.options(**opts)
     if schema is not None:

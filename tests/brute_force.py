@@ -102,3 +102,28 @@ def validated(lines_by_file: dict[str, list[tuple[int, str]]]):
             else:
                 rejected.append((name, start, "bad_value", text))
     return valid, rejected
+
+
+def lenient(lines_by_file: dict[str, list[tuple[int, str]]]):
+    """Rows as the full-refresh loader defines them: by header name when line 1
+    names artist, else by catalog position; bad values become null."""
+    rows = []
+    for name, lines in lines_by_file.items():
+        recs = records_of_file(lines)
+        first = dict(lines).get(1, "")
+        first = first[:-1] if first.endswith("\r") else first
+        first = first[1:] if first.startswith("﻿") else first
+        header = [h.strip() for h in fields(first)] if first else []
+        headed = "artist" in header
+        for start, text in recs:
+            if headed and start == 1:
+                continue
+            f = fields(text) if text else [""]
+            row = []
+            for i, c in enumerate(COLUMNS):
+                pos = header.index(c) if headed and c in header else (-1 if headed else i)
+                raw = f[pos] if 0 <= pos < len(f) else None
+                v, ok = convert(raw, KINDS[c])
+                row.append(v if ok else None)
+            rows.append(tuple(row))
+    return rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tableflow.plans import loading
 from tableflow.session import read_source
 
-from .brute_force import validated
+from .brute_force import lenient, validated
 
 
 def _lines_by_file(df):
@@ -40,13 +40,12 @@ def test_validated_load_matches_python_reading(spark, data_root, folder):
     assert sorted(got_rejected) == sorted(expected_rejected)
 
 
-def test_lenient_load_keeps_every_record(spark, data_root):
-    lines = read_source(spark, str(data_root / "sf0.001"), "song_lines")
-    valid, rejected = validated(_lines_by_file(lines))
-    headed_rejects = [r for r in rejected if r[2] != "no_header"]
-    unheaded = [r for r in rejected if r[2] == "no_header"]
-    loaded = loading.parsed_catalog(lines)
-    assert loaded.count() == len(valid) + len(headed_rejects) + len(unheaded)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lenient_load_matches_python_reading(spark, data_root, folder):
+    lines = read_source(spark, str(data_root / folder), "song_lines")
+    expected = lenient(_lines_by_file(lines))
+    got = [tuple(r) for r in loading.parsed_catalog(lines).collect()]
+    assert sorted(map(_key, got)) == sorted(map(_key, expected))
 
 
 def test_load_catalog_replaces_table_and_counts(spark, data_root, tmp_path):
