@@ -8,14 +8,20 @@ declared schema strictly and quarantines what does not fit. The file checks
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from ..operators.joins import lookup_join
 from ..operators.relational import add_row_id
+from ..session import cut_lineage
 from ..schema import SONG_COLUMNS
 from ..sources import export_files as ef
 from ..sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def records_of(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned lines and the records split from them."""
@@ -40,7 +46,9 @@ def load_catalog(lines: DataFrame, table: str, path: str, fmt: str = "parquet")
     written = Observation("catalog_load")
     observed = rows.observe(written, F.count(F.lit(1)).alias("n_rows"))
     stored = tables.overwrite_table(observed, table, path, fmt)
-    return stored, int(written.get["n_rows"])
+    n_rows = int(written.get["n_rows"])
+    log.info("catalog table %s replaced: %d rows", table, n_rows)
+    return stored, n_rows
 
 
 def validated_records(lines: DataFrame) -> DataFrame:
@@ -73,6 +81,8 @@ def load_catalog_validated(
     catalog = tables.overwrite_table(valid, table, f"{folder}/catalog", fmt)
     quarantine = tables.overwrite_table(rejected, quarantine_table, f"{folder}/quarantine", fmt)
     stats = {k: int(v) for k, v in counted.get.items()}
+    log.info("catalog table %s: %d valid records; %d quarantined in %s",
+             table, stats["n_valid"], stats["n_rejected"], quarantine_table)
     return catalog, quarantine, stats
 
 
@@ -195,19 +205,23 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
 
     Files are grouped by fingerprint; the original of a group is the earliest
     landed (ties by name). Each candidate is then compared line by line with
-    its original only, so the check is linear in the size of the copies.
+    its original only: the per-file candidate table is small and checked
+    before it is broadcast, so only the lines of candidate copies and their
+    originals are shuffled for the comparison.
     """
     prints = file_fingerprints(lines)
     order = Window.partitionBy("n_lines", "h1", "h2").orderBy("landed_at", "file_name")
-    candidates = prints.select(
-        "file_name",
-        "n_lines",
-        F.first("file_name").over(order).alias("original_file_name"),
-    ).where(F.col("file_name") != F.col("original_file_name"))
-    copy_lines = lines.select("file_name", "line_no", "text").join(
-        candidates.select("file_name", "original_file_name"), "file_name"
+    candidates = cut_lineage(
+        prints.select(
+            "file_name",
+            "n_lines",
+            F.first("file_name").over(order).alias("original_file_name"),
+        ).where(F.col("file_name") != F.col("original_file_name"))
     )
-    original_lines = lines.select(
+    text = lines.select("file_name", "line_no", "text")
+    copy_lines = lookup_join(text, candidates.select("file_name", "original_file_name"), "file_name")
+    originals = candidates.select(F.col("original_file_name").alias("file_name")).distinct()
+    original_lines = lookup_join(text, originals, "file_name", "left_semi").select(
         F.col("file_name").alias("original_file_name"), "line_no", F.col("text").alias("original_text")
     )
     matched = (
@@ -223,9 +237,6 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-_INT32 = (-(2**31), 2**31 - 1)
-
-
 def infer_catalog_schema(lines: DataFrame) -> DataFrame:
     """Type of every header column from the text values of the headed files.
 
