@@ -16,18 +16,26 @@ from pyspark.sql import functions as F
 
 from ..operators import encoding as enc
 from ..operators.relational import drop_columns, fill_missing, scale_column
+from ..session import spread
 
 
 @dataclass
 class FittedVocabulary:
-    """A saved encoder pipeline and the vocabulary sizes it holds."""
+    """A saved encoder pipeline and the vocabulary sizes it holds.
+
+    The job that fits the pipeline keeps it in memory; later jobs reopen it
+    from ``path`` and never refit.
+    """
 
     path: str
     columns: list[str]
     widths: dict[str, int]
+    model: PipelineModel | None = None
 
     def load(self) -> PipelineModel:
-        return PipelineModel.load(self.path)
+        if self.model is None:
+            self.model = PipelineModel.load(self.path)
+        return self.model
 
 
 def fit_vocabulary(
@@ -45,13 +53,13 @@ def fit_vocabulary(
     ranked.unpersist()
     spark = df.sparkSession
     labels = spark.read.parquet(f"{model_path}-labels")
-    return FittedVocabulary(model_path, list(columns), enc.vocabulary_sizes(model)), labels
+    return FittedVocabulary(model_path, list(columns), enc.vocabulary_sizes(model), model), labels
 
 
 def load_vocabulary(model_path: str, columns: list[str]) -> FittedVocabulary:
     """Reopen a vocabulary saved by :func:`fit_vocabulary`."""
     model = PipelineModel.load(model_path)
-    return FittedVocabulary(model_path, list(columns), enc.vocabulary_sizes(model))
+    return FittedVocabulary(model_path, list(columns), enc.vocabulary_sizes(model), model)
 
 
 def index_genres(songs: DataFrame, model_path: str) -> DataFrame:
@@ -73,7 +81,7 @@ def prepare_features(songs: DataFrame, model_path: str, table_path: str) -> Data
     """
     fit, _ = fit_vocabulary(songs, ["genre"], model_path, one_hot=["genre"])
     width = fit.widths["genre"]
-    filled = scale_column(fill_missing(songs), "duration_ms", 60000.0, "duration_minutes")
+    filled = scale_column(fill_missing(spread(songs)), "duration_ms", 60000.0, "duration_minutes")
     encoded = enc.apply_encoder(fit.load(), filled, ["genre"])
     features = drop_columns(encoded, "duration_ms", "genre")
     features.write.mode("overwrite").parquet(table_path)
