@@ -20,7 +20,7 @@ def test_catalog_round_trip_is_exact(spark, data_root, tmp_path):
         [
             ("", " lead", None, None, None, None, float("nan"), None, None, None, None, None, None, None, None, None, None, ""),
             ('a "q", b', "x\ny\r\nz", 1, True, 1, 1, 0.1, 0.2, 1, -1.0, 1, 0.0, 0.0, 0.0, 0.0, 0.0, 1.0, "pop, rock "),
-            ("Beyoncé", "NA", 2, False, 2, 2, -0.0, 1e-300, 2, 2.0, 0, 1.0, 1.0, 1.0, 1.0, 1.0, 2.0, "null"),
+            ("Beyonce\u0301", "NA", 2, False, 2, 2, -0.0, 1e-300, 2, 2.0, 0, 1.0, 1.0, 1.0, 1.0, 1.0, 2.0, "null"),
         ],
         SONG_SCHEMA,
     )

@@ -177,9 +177,9 @@ def test_genre_tags_and_normal_form(spark):
 
 
 def test_normalized_key_composes_and_trims(spark):
-    df = spark.createDataFrame([("Beyoncé ",), ("  BEYONCÉ",), (None,)], "a string")
+    df = spark.createDataFrame([("Beyonce\u0301 ",), ("  BEYONC\u00c9",), (None,)], "a string")
     keys = [r.k for r in df.select(normalized_key(F.col("a")).alias("k")).collect()]
-    assert keys == ["beyoncé", "beyoncé", None]
+    assert keys == ["beyonc\u00e9", "beyonc\u00e9", None]
 
 
 def test_top_k_per_group_under_skew(spark):
@@ -224,6 +224,7 @@ def test_tag_pairs_match_brute_force(spark):
 
 def test_upsert_is_idempotent(spark):
     cols = "artist string, song string, duration_ms int, explicit boolean, year int, popularity int, danceability double, energy double, key int, loudness double, mode int, speechiness double, acousticness double, instrumentalness double, liveness double, valence double, tempo double, genre string"
+    # Made-up catalog and received rows for the test.
     base = [("A", "x", 1, True, 2000, 10, 0.1, 0.1, 1, -1.0, 1, 0.1, 0.1, 0.1, 0.1, 0.1, 100.0, "pop")] * 2
     base += [(None, "y", 1, True, 2000, 20, 0.1, 0.1, 1, -1.0, 1, 0.1, 0.1, 0.1, 0.1, 0.1, 100.0, "pop")]
     catalog = spark.createDataFrame(base, cols)
