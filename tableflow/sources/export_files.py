@@ -6,8 +6,10 @@ Parsing is distributed: no step needs a file's lines in one task.
 * Record boundaries. A quoted field may contain line breaks, so a record can
   span lines. Only lines with an odd number of double quotes open or close
   such a field; those lines are rare, and pairing them per file (1st opens,
-  2nd closes, ...) gives the multi-line spans. Every other line is a record
-  of its own, so the bulk of the data never moves to find its record.
+  2nd closes, ...) gives the multi-line spans. Their ranks come from a
+  chunked prefix count, so even a file holding a large share of the data is
+  ranked by many tasks. Every other line is a record of its own, so the
+  bulk of the data never moves to find its record.
 * Headers. Line 1 of a file is its header when it names the catalog columns;
   headers are one row per file and are joined to the records behind a size
   check.
@@ -59,21 +61,49 @@ def _is_skippable(text: Column) -> Column:
     return (F.trim(text) == F.lit("")) | text.startswith("#")
 
 
+# Lines per chunk when ranking quote-opening lines within a file: bounds the
+# rows one window task sorts, however large a single file is.
+RANK_CHUNK_LINES = 1 << 20
+
+
+def odd_line_ranks(lines: DataFrame, chunk_lines: int = RANK_CHUNK_LINES) -> DataFrame:
+    """``(file_name, line_no, k)``: the lines with an odd quote count, numbered
+    1, 2, ... in line order within each file.
+
+    The numbering is a distributed prefix count: lines are ranked inside
+    fixed-size chunks of the file, and each chunk adds the counts of the
+    file's earlier chunks, taken from a small per-chunk table. No task holds
+    more than one chunk, even for a file with a large share of all lines.
+    """
+    odd = lines.where(_quote_count(F.col("text")) % 2 == 1).select(
+        "file_name", "line_no", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).alias("chunk")
+    )
+    per_chunk = odd.groupBy("file_name", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(
+        "file_name", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+    )
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    return lookup_join(odd, offsets, ["file_name", "chunk"]).select(
+        "file_name", "line_no", (F.col("offset") + F.row_number().over(in_chunk)).alias("k")
+    )
+
+
 def multiline_spans(lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, record_line)`` for lines inside multi-line records.
 
-    Lines with an odd quote count are paired in order within each file; a
-    pair (open, close) makes lines open..close one record starting at open.
-    An opening line without a closing partner keeps its own line only.
+    Lines with an odd quote count are paired in order within each file (the
+    1st opens and the 2nd closes a quoted field, and so on); a pair makes
+    lines open..close one record starting at open. The pairs are found by
+    joining each odd line with the next one by rank. An opening line without
+    a closing partner keeps its own line only.
     """
-    odd = lines.where(_quote_count(F.col("text")) % 2 == 1).select("file_name", "line_no")
-    order = Window.partitionBy("file_name").orderBy("line_no")
-    paired = odd.select(
-        "file_name",
-        F.col("line_no").alias("open_line"),
-        F.lead("line_no").over(order).alias("close_line"),
-        F.row_number().over(order).alias("k"),
-    ).where((F.col("k") % 2 == 1) & F.col("close_line").isNotNull())
+    ranked = odd_line_ranks(lines)
+    opens = ranked.where(F.col("k") % 2 == 1).select("file_name", "k", F.col("line_no").alias("open_line"))
+    closes = ranked.where(F.col("k") % 2 == 0).select(
+        "file_name", (F.col("k") - 1).alias("k"), F.col("line_no").alias("close_line")
+    )
+    paired = opens.join(closes, ["file_name", "k"])
     return paired.select(
         "file_name",
         F.explode(F.sequence("open_line", "close_line")).alias("line_no"),
