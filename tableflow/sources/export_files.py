@@ -74,6 +74,7 @@ def odd_line_ranks(lines: DataFrame, chunk_lines: int = RANK_CHUNK_LINES) -> Dat
     fixed-size chunks of the file, and each chunk adds the counts of the
     file's earlier chunks, taken from a small per-chunk table. No task holds
     more than one chunk, even for a file with a large share of all lines.
+    Only the few odd lines take part, so the joins here are cheap.
     """
     odd = lines.where(_quote_count(F.col("text")) % 2 == 1).select(
         "file_name", "line_no", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).alias("chunk")
@@ -84,7 +85,7 @@ def odd_line_ranks(lines: DataFrame, chunk_lines: int = RANK_CHUNK_LINES) -> Dat
         "file_name", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
     )
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
-    return lookup_join(odd, offsets, ["file_name", "chunk"]).select(
+    return odd.join(offsets, ["file_name", "chunk"]).select(
         "file_name", "line_no", (F.col("offset") + F.row_number().over(in_chunk)).alias("k")
     )
 
