@@ -3,6 +3,6 @@ WITH f AS (
          min(landed_at) AS landed_at, count(*) AS n_lines
   FROM song_lines GROUP BY file_name),
 d AS (SELECT *, CAST(date_diff('day', drop_date, CAST(timezone('UTC', landed_at) AS DATE)) AS INTEGER) AS days_late FROM f)
-SELECT drop_date, count(*) AS n_files, sum(n_lines) AS n_lines,
+SELECT drop_date, count(*) AS n_files, CAST(sum(n_lines) AS BIGINT) AS n_lines,
        count(*) FILTER (WHERE days_late >= 1) AS n_late_files, max(days_late) AS max_days_late
 FROM d GROUP BY drop_date
