@@ -172,7 +172,7 @@ def prepare_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def _saved_genre_fit(spark: SparkSession, source_dir: str) -> features.FittedVocabulary:
     folder = run_dir(spark, "genre-vocabulary")
     features.index_genres(_songs(spark, source_dir), f"{folder}/model")
-    return features.load_vocabulary(f"{folder}/model", ["genre"])
+    return features.load_vocabulary(spark, f"{folder}/model", ["genre"])
 
 
 def encode_incoming(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,24 +1,34 @@
-"""Frequency-ranked category vocabularies and one-hot encoding with MLlib.
+"""Frequency-ranked category vocabularies and one-hot encoding.
 
 A vocabulary ranks the distinct non-null, non-empty labels of a column by
 row count, most frequent first, ties by ascending code-point order of the
-label. Counting is one distributed aggregation for all columns at once; only
-the distinct labels, which the fitted model has to hold anyway, reach the
-driver. Each fitted vocabulary becomes an MLlib ``StringIndexerModel`` with
-``handleInvalid="keep"``, and all of them form one pipeline model: null, empty and unseen
-values get index ``K``, and a following ``OneHotEncoder`` (``dropLast``)
-turns index ``K`` into the all-zero vector of width ``K``.
+label, giving indices ``0 .. K-1``; null, empty and unseen values get ``K``
+(the same indices as MLlib's ``StringIndexer`` with ``frequencyDesc`` order
+and ``handleInvalid="keep"``).
+
+Fitting and applying stay distributed, so a vocabulary may be as large as
+the data makes it (millions of artists): labels are counted by one partial
+aggregation for all columns, ranked by a range-partitioned sort with a
+per-partition prefix count, stored as a table, and applied by a join that is
+broadcast only when the vocabulary's row count allows. Only the sizes ``K``
+reach the driver. One-hot vectors come from MLlib's ``OneHotEncoder``
+(``dropLast``), which reads the category count from column metadata: width
+``K``, with index ``K`` as the all-zero vector.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
+# A vocabulary with at most this many labels is broadcast to the rows.
+BROADCAST_LABELS = 2_000_000
+
 
 def as_label(col: Column) -> Column:
     """The label of a value: the empty string counts as missing."""
@@ -26,81 +36,96 @@ def as_label(col: Column) -> Column:
 
 
 def label_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column, label, n, idx)`` for every column: counts and frequency ranks."""
+    """``(column, label, n)``: rows per distinct label of every column."""
     pairs = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), as_label(F.col(c)).alias("label")) for c in columns])
         ).alias("p")
     ).where(F.col("p.label").isNotNull())
-    counts = pairs.groupBy(F.col("p.column").alias("column"), F.col("p.label").alias("label")).agg(
+    return pairs.groupBy(F.col("p.column").alias("column"), F.col("p.label").alias("label")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    order = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("label").asc())
-    return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("double"))
 
 
-def fit_indexer(
-    df: DataFrame, columns: Sequence[str], suffix: str = "_index"
-) -> tuple[list[StringIndexerModel], DataFrame]:
-    """Fit the vocabularies of ``columns`` in one pass.
+def rank_labels(counts: DataFrame) -> DataFrame:
+    """Add ``idx``: each label's 0-based rank within its column.
 
-    Returns one indexer per column and the ranked counts they were built from.
-    Raises when a column has no labels, since an encoder of width 0 has no
-    meaning.
+    The counts are range-partitioned and sorted by (column, n descending,
+    label), so every partition holds a contiguous run of the order. A label's
+    rank is its position in its partition plus the number of labels of the
+    same column in earlier partitions, read from a per-partition table that
+    has one row per partition and column. No task sorts more than its own
+    range, however many labels a column has.
     """
-    ranked = label_counts(df, columns).cache()
-    by_column = {c: [] for c in columns}
-    for row in ranked.orderBy("column", "idx").select("column", "label").toLocalIterator():
-        by_column[row["column"]].append(row["label"])
-    empty = [c for c in columns if not by_column[c]]
+    order = [F.col("column"), F.col("n").desc(), F.col("label")]
+    placed = cut_lineage(
+        counts.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("column", "label", "n", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("pos"))
+    )
+    parts = placed.groupBy("column", "pid").agg(F.count(F.lit(1)).alias("c"), F.min("pos").alias("first"))
+    before = Window.partitionBy("column").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "column", "pid", "first", F.coalesce(F.sum("c").over(before), F.lit(0)).alias("offset")
+    )
+    # One row per (partition, column): bounded by the partition count, so it is broadcast.
+    ranked = placed.join(F.broadcast(offsets), ["column", "pid"])
+    return ranked.select(
+        "column", "label", "n", (F.col("offset") + F.col("pos") - F.col("first")).cast("double").alias("idx")
+    )
+
+
+def vocabulary_sizes(ranked: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """``K`` per column; raises for a column without labels."""
+    sizes = {r["column"]: int(r["k"]) for r in ranked.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
+    empty = [c for c in columns if not sizes.get(c)]
     if empty:
-        ranked.unpersist()
         raise ValueError(f"no labels to fit for column(s) {empty}")
-    models = [
-        StringIndexerModel.from_labels(
-            by_column[c], inputCol=f"{c}_label", outputCol=f"{c}{suffix}", handleInvalid="keep"
+    return {c: sizes[c] for c in columns}
+
+
+def index_with(
+    df: DataFrame,
+    vocabulary: DataFrame,
+    widths: dict[str, int],
+    columns: Sequence[str],
+    broadcast_labels: int = BROADCAST_LABELS,
+) -> DataFrame:
+    """Add ``<c>_index`` for each column from a ranked vocabulary table.
+
+    A vocabulary of up to ``broadcast_labels`` labels is broadcast, so the
+    rows are not shuffled; a larger one is joined by a shuffle, where
+    adaptive execution splits a hot label. The index column carries the
+    category count in its metadata (``K + 1`` with the unknown slot), so an
+    MLlib encoder can read it without scanning.
+    """
+    out = df
+    for c in columns:
+        k = widths[c]
+        key = f"_{c}_label"
+        lookup = vocabulary.where(F.col("column") == c).select(
+            F.col("label").alias(key), F.col("idx").alias(f"_{c}_idx")
         )
-        for c in columns
-    ]
-    return models, ranked
-
-
-def with_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the ``<c>_label`` inputs the indexer reads (empty string as null)."""
-    return df.withColumns({f"{c}_label": as_label(F.col(c)) for c in columns})
-
-
-def vocabulary_sizes(model: PipelineModel) -> dict[str, int]:
-    """Number of labels per input column of a fitted encoder pipeline."""
-    sizes = {}
-    for stage in model.stages:
-        if isinstance(stage, StringIndexerModel):
-            sizes[stage.getInputCol().removesuffix("_label")] = len(stage.labels)
-    return sizes
+        lookup = F.broadcast(lookup) if k <= broadcast_labels else lookup
+        joined = out.withColumn(key, as_label(F.col(c))).join(lookup, key, "left")
+        index = F.coalesce(F.col(f"_{c}_idx"), F.lit(float(k))).alias(
+            f"{c}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": k + 1, "name": f"{c}_index"}}
+        )
+        out = joined.select(*out.columns, index)
+    return out
 
 
-def encoder_pipeline(
-    df: DataFrame, indexers: Sequence[StringIndexerModel], columns: Sequence[str], encode: Sequence[str]
-) -> PipelineModel:
-    """Indexers followed by a one-hot encoder for the ``encode`` columns.
+def one_hot_encoder(df: DataFrame, columns: Sequence[str]) -> OneHotEncoderModel:
+    """An MLlib one-hot encoder for ``<c>_index`` columns produced by :func:`index_with`.
 
-    The encoder reads the category count from the indexer's column metadata,
-    so fitting it does not scan the data.
+    Fitting reads the category counts from the column metadata; no rows are
+    scanned.
     """
-    stages = list(indexers)
-    if encode:
-        stages.append(
-            OneHotEncoder(
-                inputCols=[f"{c}_index" for c in encode],
-                outputCols=[f"{c}_encoded" for c in encode],
-            )
-        )
-    return Pipeline(stages=stages).fit(with_labels(df.limit(0), columns))
-
-
-def apply_encoder(model: PipelineModel, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Encode ``df`` with a fitted pipeline and drop the helper label columns."""
-    return model.transform(with_labels(df, columns)).drop(*[f"{c}_label" for c in columns])
+    encoder = OneHotEncoder(
+        inputCols=[f"{c}_index" for c in columns],
+        outputCols=[f"{c}_encoded" for c in columns],
+    )
+    return encoder.fit(df.limit(0))
 
 
 def hot_position(index: Column, width: int) -> Column:

@@ -1,17 +1,18 @@
-"""Model-ready features and the genre vocabulary behind them.
+"""Model-ready features and the category vocabularies behind them.
 
-The vocabulary is fitted once on the catalog, saved as an MLlib pipeline to
-shared storage and reused unchanged on rows received later; it is never
-refitted on incoming data.
+A vocabulary is fitted once on the catalog and saved to shared storage: the
+ranked labels as a table and, for one-hot encoded columns, the MLlib
+``OneHotEncoderModel``. Rows received later are encoded with the saved fit,
+which is never refitted on them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoderModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import encoding as enc
@@ -21,56 +22,64 @@ from ..session import spread
 
 @dataclass
 class FittedVocabulary:
-    """A saved encoder pipeline and the vocabulary sizes it holds.
+    """A saved fit: ranked labels per column, their sizes, and the one-hot encoder.
 
-    The job that fits the pipeline keeps it in memory; later jobs reopen it
-    from ``path`` and never refit.
+    ``path/labels`` holds ``(column, label, n, idx)``; ``path/one_hot`` holds
+    the encoder when columns are one-hot encoded.
     """
 
     path: str
     columns: list[str]
     widths: dict[str, int]
-    model: PipelineModel | None = None
+    one_hot: list[str] = field(default_factory=list)
 
-    def load(self) -> PipelineModel:
-        if self.model is None:
-            self.model = PipelineModel.load(self.path)
-        return self.model
+    def labels(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/labels")
+
+    def encoder(self) -> OneHotEncoderModel | None:
+        return OneHotEncoderModel.load(f"{self.path}/one_hot") if self.one_hot else None
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``<c>_index`` for every column and ``<c>_encoded`` for one-hot ones."""
+        indexed = enc.index_with(rows, self.labels(rows.sparkSession), self.widths, self.columns)
+        model = self.encoder()
+        return model.transform(indexed) if model is not None else indexed
 
 
 def fit_vocabulary(
-    df: DataFrame, columns: list[str], model_path: str, one_hot: list[str] | None = None
+    df: DataFrame, columns: list[str], path: str, one_hot: list[str] | None = None
 ) -> tuple[FittedVocabulary, DataFrame]:
     """Fit and save the vocabularies of ``columns``; one-hot encode ``one_hot``.
 
-    Returns the saved fit and a table ``(column, label, n, idx)`` of the
-    ranked labels, which is written next to the model.
+    Returns the saved fit and its stored label table ``(column, label, n, idx)``.
     """
-    indexers, ranked = enc.fit_indexer(df, columns)
-    model = enc.encoder_pipeline(df, indexers, columns, one_hot or [])
-    model.write().overwrite().save(model_path)
-    ranked.write.mode("overwrite").parquet(f"{model_path}-labels")
-    ranked.unpersist()
     spark = df.sparkSession
-    labels = spark.read.parquet(f"{model_path}-labels")
-    return FittedVocabulary(model_path, list(columns), enc.vocabulary_sizes(model), model), labels
-
-
-def load_vocabulary(model_path: str, columns: list[str]) -> FittedVocabulary:
+    ranked = enc.rank_labels(enc.label_counts(df, columns))
+    ranked.write.mode("overwrite").parquet(f"{path}/labels")
+    labels = spark.read.parquet(f"{path}/labels")
+    widths = enc.vocabulary_sizes(labels, columns)
+    fit = FittedVocabulary(path, list(columns), widths, list(one_hot or []))
+    if fit.one_hot:
+        indexed = enc.index_with(df.limit(0), labels, widths, fit.one_hot)
+        enc.one_hot_encoder(indexed, fit.one_hot).write().overwrite().save(f"{path}/one_hot")
+    return fit, labels
+
+
+def load_vocabulary(
+    spark: SparkSession, path: str, columns: list[str], one_hot: list[str] | None = None
+) -> FittedVocabulary:
     """Reopen a vocabulary saved by :func:`fit_vocabulary`."""
-    model = PipelineModel.load(model_path)
-    return FittedVocabulary(model_path, list(columns), enc.vocabulary_sizes(model), model)
+    labels = spark.read.parquet(f"{path}/labels")
+    return FittedVocabulary(path, list(columns), enc.vocabulary_sizes(labels, columns), list(one_hot or []))
 
 
-def index_genres(songs: DataFrame, model_path: str) -> DataFrame:
+def index_genres(songs: DataFrame, path: str) -> DataFrame:
     """Fit and save the genre vocabulary; one row per label with its count and rank."""
-    _, labels = fit_vocabulary(songs, ["genre"], model_path, one_hot=["genre"])
-    return labels.select(
-        F.col("label").alias("genre"), "n", F.col("idx").alias("genre_index")
-    )
+    _, labels = fit_vocabulary(songs, ["genre"], path, one_hot=["genre"])
+    return labels.select(F.col("label").alias("genre"), "n", F.col("idx").alias("genre_index"))
 
 
-def prepare_features(songs: DataFrame, model_path: str, table_path: str) -> DataFrame:
+def prepare_features(songs: DataFrame, path: str, table_path: str) -> DataFrame:
     """Build, write and return the model-ready feature table.
 
     Missing or NaN numbers become 0, ``duration_minutes`` is derived from the
@@ -79,11 +88,10 @@ def prepare_features(songs: DataFrame, model_path: str, table_path: str) -> Data
     encoded vector; the returned rows describe it by ``hot_position`` (1-based,
     0 for the all-zero vector) and ``width``.
     """
-    fit, _ = fit_vocabulary(songs, ["genre"], model_path, one_hot=["genre"])
+    fit, _ = fit_vocabulary(songs, ["genre"], path, one_hot=["genre"])
     width = fit.widths["genre"]
     filled = scale_column(fill_missing(spread(songs)), "duration_ms", 60000.0, "duration_minutes")
-    encoded = enc.apply_encoder(fit.load(), filled, ["genre"])
-    features = drop_columns(encoded, "duration_ms", "genre")
+    features = drop_columns(fit.apply(filled), "duration_ms", "genre")
     features.write.mode("overwrite").parquet(table_path)
     stored = songs.sparkSession.read.parquet(table_path)
     return stored.select(
@@ -97,7 +105,7 @@ def prepare_features(songs: DataFrame, model_path: str, table_path: str) -> Data
 def encode_with(fit: FittedVocabulary, rows: DataFrame, keep: list[str]) -> DataFrame:
     """Index ``rows`` with a saved genre vocabulary; unseen, null and empty get K."""
     width = fit.widths["genre"]
-    indexed = enc.apply_encoder(fit.load(), rows, fit.columns)
+    indexed = enc.index_with(rows, fit.labels(rows.sparkSession), fit.widths, ["genre"])
     return indexed.select(
         *keep,
         "genre_index",
@@ -126,10 +134,10 @@ def encoding_coverage(fit: FittedVocabulary, incoming: DataFrame) -> DataFrame:
     )
 
 
-def encode_artist_and_genre(songs: DataFrame, model_path: str) -> DataFrame:
-    """Fit artist and genre vocabularies as one saved model and encode every row."""
-    fit, _ = fit_vocabulary(songs, ["artist", "genre"], model_path)
-    encoded = enc.apply_encoder(fit.load(), songs.select("artist", "song", "genre"), fit.columns)
+def encode_artist_and_genre(songs: DataFrame, path: str) -> DataFrame:
+    """Fit artist and genre vocabularies as one saved fit and encode every row."""
+    fit, _ = fit_vocabulary(songs, ["artist", "genre"], path)
+    encoded = fit.apply(songs.select("artist", "song", "genre"))
     return encoded.select(
         "artist",
         "song",
@@ -141,13 +149,13 @@ def encode_artist_and_genre(songs: DataFrame, model_path: str) -> DataFrame:
     )
 
 
-def export_feature_arrays(songs: DataFrame, model_path: str, folder: str) -> DataFrame:
+def export_feature_arrays(songs: DataFrame, path: str, folder: str) -> DataFrame:
     """Write the features with the one-hot vector as a plain ``array<double>``.
 
     The folder is Parquet, replaced on every run, and is read back.
     """
-    fit, _ = fit_vocabulary(songs, ["genre"], model_path, one_hot=["genre"])
-    encoded = enc.apply_encoder(fit.load(), songs.select("artist", "song", "genre"), ["genre"])
+    fit, _ = fit_vocabulary(songs, ["genre"], path, one_hot=["genre"])
+    encoded = fit.apply(songs.select("artist", "song", "genre"))
     out = encoded.select(
         "artist", "song", "genre_index", vector_to_array("genre_encoded").alias("genre_encoded")
     )

@@ -15,6 +15,7 @@ from tableflow.operators import encoding as enc
 from tableflow.operators import relational as rel
 from tableflow.operators.ranking import top_k_per_group
 from tableflow.plans import catalog_analytics as analytics
+from tableflow.plans import features
 from tableflow.plans import quality
 from tableflow.sources import export_files as ef
 
@@ -76,24 +77,40 @@ def test_scatter_points_do_not_depend_on_partitioning(spark):
     assert len(dist.scatter_points(df.limit(20), ["d", "e", "x"], 100).collect()) == 20
 
 
-def test_encoding_ranks_ties_nulls_and_unseen(spark):
+def test_encoding_ranks_ties_nulls_and_unseen(spark, tmp_path):
     fit_rows = [("z",), ("z",), ("b",), ("a",), ("B",), (None,), (None,), (None,), ("",)]
     df = spark.createDataFrame(fit_rows, "g string")
-    indexers, _ = enc.fit_indexer(df, ["g"])
-    assert indexers[0].labels == ["z", "B", "a", "b"]
-    model = enc.encoder_pipeline(df, indexers, ["g"], ["g"])
+    fit, labels = features.fit_vocabulary(df, ["g"], str(tmp_path / "fit"), one_hot=["g"])
+    assert [r.label for r in labels.orderBy("idx").collect()] == ["z", "B", "a", "b"]
+    assert fit.widths == {"g": 4}
     probe = spark.createDataFrame([("z",), ("b",), (None,), ("",), ("unseen",)], "g string")
-    out = {r.g: (r.g_index, r.g_encoded.size, list(r.g_encoded.indices)) for r in enc.apply_encoder(model, probe, ["g"]).collect()}
+    out = {r.g: (r.g_index, r.g_encoded.size, list(r.g_encoded.indices)) for r in fit.apply(probe).collect()}
     assert out["z"] == (0.0, 4, [0])
     assert out["b"] == (3.0, 4, [3])
     for missing in (None, "", "unseen"):
         assert out[missing] == (4.0, 4, [])
+    reopened = features.load_vocabulary(spark, fit.path, ["g"], ["g"])
+    assert sorted(map(repr, reopened.apply(probe).collect())) == sorted(map(repr, fit.apply(probe).collect()))
 
 
-def test_encoding_without_labels_raises(spark):
+def test_label_ranks_span_partitions(spark):
+    rnd = random.Random(2)
+    rows = [(f"a{rnd.randint(0, 400)}", f"g{rnd.randint(0, 30)}") for _ in range(5000)]
+    df = spark.createDataFrame(rows, "artist string, genre string").repartition(6)
+    ranked = enc.rank_labels(enc.label_counts(df, ["artist", "genre"]))
+    got = {(r.column, r.label): r.idx for r in ranked.collect()}
+    for column, pos in (("artist", 0), ("genre", 1)):
+        counts = {}
+        for r in rows:
+            counts[r[pos]] = counts.get(r[pos], 0) + 1
+        order = sorted(counts, key=lambda label: (-counts[label], label.encode()))
+        assert {label: got[(column, label)] for label in order} == {label: float(i) for i, label in enumerate(order)}
+
+
+def test_encoding_without_labels_raises(spark, tmp_path):
     df = spark.createDataFrame([(None,), ("",)], "g string")
     with pytest.raises(ValueError):
-        enc.fit_indexer(df, ["g"])
+        features.fit_vocabulary(df, ["g"], str(tmp_path / "fit"))
 
 
 def test_fill_missing_only_touches_numbers(spark):
