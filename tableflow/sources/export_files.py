@@ -66,27 +66,37 @@ def _is_skippable(text: Column) -> Column:
 RANK_CHUNK_LINES = 1 << 20
 
 
-def odd_line_ranks(lines: DataFrame, chunk_lines: int = RANK_CHUNK_LINES) -> DataFrame:
-    """``(file_name, line_no, k)``: the lines with an odd quote count, numbered
-    1, 2, ... in line order within each file.
+def odd_line_pairs(lines: DataFrame, chunk_lines: int = RANK_CHUNK_LINES) -> DataFrame:
+    """``(file_name, line_no, k, next_line)`` for the lines with an odd quote
+    count: ``k`` numbers them 1, 2, ... in line order within each file and
+    ``next_line`` is the following such line of the file (null for the last).
 
     The numbering is a distributed prefix count: lines are ranked inside
     fixed-size chunks of the file, and each chunk adds the counts of the
-    file's earlier chunks, taken from a small per-chunk table. No task holds
-    more than one chunk, even for a file with a large share of all lines.
-    Only the few odd lines take part, so the joins here are cheap.
+    file's earlier chunks, taken from a small per-chunk table that also
+    gives the first odd line of the next chunk. No task holds more than one
+    chunk, even for a file with a large share of all lines. Only the few odd
+    lines take part, so the join here is cheap.
     """
     odd = lines.where(_quote_count(F.col("text")) % 2 == 1).select(
         "file_name", "line_no", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).alias("chunk")
     )
-    per_chunk = odd.groupBy("file_name", "chunk").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = odd.groupBy("file_name", "chunk").agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line")
+    )
+    chunks = Window.partitionBy("file_name").orderBy("chunk")
     offsets = per_chunk.select(
-        "file_name", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+        "file_name",
+        "chunk",
+        F.coalesce(F.sum("n").over(chunks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        F.lead("first_line").over(chunks).alias("next_chunk_line"),
     )
     in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
     return odd.join(offsets, ["file_name", "chunk"]).select(
-        "file_name", "line_no", (F.col("offset") + F.row_number().over(in_chunk)).alias("k")
+        "file_name",
+        "line_no",
+        (F.col("offset") + F.row_number().over(in_chunk)).alias("k"),
+        F.coalesce(F.lead("line_no").over(in_chunk), F.col("next_chunk_line")).alias("next_line"),
     )
 
 
@@ -95,20 +105,14 @@ def multiline_spans(lines: DataFrame) -> DataFrame:
 
     Lines with an odd quote count are paired in order within each file (the
     1st opens and the 2nd closes a quoted field, and so on); a pair makes
-    lines open..close one record starting at open. The pairs are found by
-    joining each odd line with the next one by rank. An opening line without
+    lines open..close one record starting at open. An opening line without
     a closing partner keeps its own line only.
     """
-    ranked = odd_line_ranks(lines)
-    opens = ranked.where(F.col("k") % 2 == 1).select("file_name", "k", F.col("line_no").alias("open_line"))
-    closes = ranked.where(F.col("k") % 2 == 0).select(
-        "file_name", (F.col("k") - 1).alias("k"), F.col("line_no").alias("close_line")
-    )
-    paired = opens.join(closes, ["file_name", "k"])
-    return paired.select(
+    opens = odd_line_pairs(lines).where((F.col("k") % 2 == 1) & F.col("next_line").isNotNull())
+    return opens.select(
         "file_name",
-        F.explode(F.sequence("open_line", "close_line")).alias("line_no"),
-        F.col("open_line").alias("record_line"),
+        F.explode(F.sequence("line_no", "next_line")).alias("line_no"),
+        F.col("line_no").alias("record_line"),
     )
 
 

@@ -261,10 +261,10 @@ def test_upsert_is_idempotent(spark):
     assert {r.popularity for r in once.collect()} == {20, 30, 50}
 
 
-def test_odd_line_ranks_across_chunks(spark):
+def test_odd_line_pairs_across_chunks(spark):
     # Made-up lines for the test: every third line carries an odd quote count.
     rows = [("f", n, '"' if n % 3 == 0 else "x") for n in range(1, 301)] + [("g", 5, '"')]
     df = spark.createDataFrame(rows, "file_name string, line_no int, text string")
-    got = sorted((r.file_name, r.line_no, r.k) for r in ef.odd_line_ranks(df, chunk_lines=7).collect())
-    expected = [("f", n, n // 3) for n in range(3, 301, 3)] + [("g", 5, 1)]
+    got = sorted((r.file_name, r.line_no, r.k, r.next_line) for r in ef.odd_line_pairs(df, chunk_lines=7).collect())
+    expected = [("f", n, n // 3, n + 3 if n < 300 else None) for n in range(3, 301, 3)] + [("g", 5, 1, None)]
     assert got == sorted(expected)
