@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import configure
 from ..sources import landing, tables
 from . import catalog_queries, charts, features, loading
 
@@ -35,6 +36,7 @@ def etl_job(
     ``folder`` receives the stage outputs: staging status, catalog table,
     query results, feature table, vocabulary and chart data.
     """
+    configure(spark)
     name = catalog_table or f"catalog_{uuid.uuid4().hex[:8]}"
     outputs: dict[str, DataFrame] = {}
 

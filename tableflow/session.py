@@ -17,12 +17,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings the jobs rely on: adaptive execution coalesces small shuffles,
 # splits skewed partitions and turns joins whose measured side is small
-# into broadcast joins at run time.
+# into broadcast joins at run time. Constraint propagation is off because
+# the record parser's wide projections (a typed value and a check per
+# catalog column) make the optimizer's constraint sets grow combinatorially
+# once they meet a join; the filters it would infer are written explicitly.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
