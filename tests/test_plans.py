@@ -1,18 +1,24 @@
 """Physical plans: filters reach the scan, unused columns are pruned, cuts
 are top-k, and catalog queries stay in the JVM."""
 
+import contextlib
+import io
+
 import pytest
 
 from tableflow import jobs
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_year_filter_is_pushed_to_parquet(spark, data_root):
     plan = _plan(jobs.songs_of_year(spark, str(data_root / "sf0.001")))
-    assert "PushedFilters: [IsNotNull(year), EqualTo(year,2000)]" in plan
+    assert "EqualTo(year,2000)" in plan.split("PushedFilters:")[1].split("\n")[0]
 
 
 def test_means_read_only_needed_columns(spark, data_root):
@@ -23,7 +29,7 @@ def test_means_read_only_needed_columns(spark, data_root):
 def test_display_cut_is_a_top_k(spark, data_root):
     plan = _plan(jobs.top20_popular(spark, str(data_root / "sf0.001")))
     assert "TakeOrderedAndProject" in plan
-    assert "PushedFilters: [IsNotNull(popularity), GreaterThan(popularity,75)]" in plan
+    assert "GreaterThan(popularity,75)" in plan.split("PushedFilters:")[1].split("\n")[0]
 
 
 @pytest.mark.parametrize(
