@@ -1,9 +1,9 @@
 """Toxicity by class-conditional language models.
 
 One Kneser-Ney model of characters is learned from toxic texts and one from
-ordinary texts. Both back off to the same continuation counts, so what is
-rare in either class says little about the class. A text's score compares
-the two likelihoods, normalised by its length.
+ordinary texts. Both back off to continuation counts of the whole corpus, so
+what is rare in either class says little about the class. A text's score
+compares the two likelihoods, normalised by its length.
 """
 
 from __future__ import annotations
@@ -77,24 +77,25 @@ def smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return np.where(total > 0, seen, lower).ravel()
 
 
-def log_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    lower = shared_backoff(ordinary + toxic)
+def log_ratios(ordinary: np.ndarray, toxic: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How much likelier each run makes a toxic text, from the runs of both classes and of unlabelled texts."""
+    lower = shared_backoff(ordinary + toxic + others)
     ratio = smoothed(toxic, lower) / smoothed(ordinary, lower)
     return np.log(1 - TOXIC_SHARE + TOXIC_SHARE * ratio).astype(np.float32)
 
 
-def count_grams(labelled: DataFrame) -> DataFrame:
-    """``(label, gram, n)`` over all texts of ``(text, label)``; at most 2^20 grams for each label."""
+def count_grams(texts: DataFrame) -> DataFrame:
+    """``(label, gram, n)`` over all of ``(text, label)`` with labels 0, 1 and 2; at most 2^20 grams for each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, GRAMS), np.int64)
+        totals = np.zeros((3, GRAMS), np.int64)
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
                 np.add.at(totals[label], grams(text.as_py()), 1)
         label, gram = np.nonzero(totals)
         yield pa.RecordBatch.from_pydict({"label": label.astype(np.int32), "gram": gram.astype(np.int32), "n": totals[label, gram]})
 
-    return labelled.select("text", "label").mapInArrow(count, "label int, gram int, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
+    return texts.select("text", "label").mapInArrow(count, "label int, gram int, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
 
 
 def calibrated(ratios: np.ndarray, held: DataFrame) -> ToxicityModel:
@@ -127,18 +128,26 @@ def normalised_ratio(text: Column, model: ToxicityModel, spark: SparkSession) ->
     return ratio(text.cast("string"))
 
 
-def fit(labelled: DataFrame, key: str) -> ToxicityModel:
-    """Learn from every row of ``(key, text, label)`` with label 0 or 1.
+def fit(documents: DataFrame, labels: DataFrame, *, rows: int = 40_000) -> ToxicityModel:
+    """Learn from all texts of ``(doc_id, text)`` and from ``(doc_id, label)``, where 1 is toxic and 0 is not.
 
-    A quarter of the rows, drawn by a hash of the key, sets the middle of the
-    score; the counts come from all others. Other labels and null texts teach
-    nothing. Without both labels the score stays near 0.
+    About ``rows`` labels at most are used, drawn by a hash of ``doc_id``, so
+    that they fit in a broadcast and no text moves. A quarter of them sets the
+    middle of the score. The others give the counts of both classes, and all
+    remaining texts count for what the classes share. Other labels and null
+    texts teach nothing. Without both labels the score stays near 0.
     """
-    labelled = labelled.where("text is not null and label in (0, 1)").select("text", F.col("label").cast("int"), F.pmod(F.xxhash64(key), F.lit(4)).alias("part"))
-    counts = np.zeros((2, GRAMS))
-    found = count_grams(labelled.where("part > 0")).toPandas()
+    labels = labels.where("doc_id is not null and label in (0, 1)")
+    share = min(1.0, rows / max(1, labels.count()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    drawn = F.broadcast(
+        labels.where(place < share * 1_000_000).select("doc_id", F.col("label").cast("int").alias("label"), (F.xxhash64(F.lit(1), "doc_id") % 4 == 0).alias("held"))
+    )
+    texts = documents.where("text is not null").select("doc_id", "text")
+    marked = texts.join(drawn, "doc_id", "left").select("text", F.when(~F.col("held"), F.col("label")).otherwise(2).alias("label"))
+    counts, found = np.zeros((3, GRAMS)), count_grams(marked).toPandas()
     counts[found["label"], found["gram"]] = found["n"]
-    return calibrated(log_ratios(*counts), labelled.where("part = 0"))
+    return calibrated(log_ratios(*counts), texts.join(drawn.where("held"), "doc_id"))
 
 
 def toxicity_of(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
