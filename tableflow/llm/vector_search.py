@@ -9,6 +9,7 @@ place on each curve, and the best of all curves are ranked by inner product.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,13 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def curve_order(vectors: DataFrame, dimension: int, curves: int, blocks: int, seed: int) -> DataFrame:
-    """``(block, curve, vec_id, embedding)``: all vectors once on each curve, in blocks along it."""
+def curve_order(vectors: DataFrame, dimension: int, curves: int, partitions: int, block_rows: int, seed: int) -> DataFrame:
+    """``(block, curve, vec_id, embedding)``: all vectors once on each curve, in blocks along it.
+
+    The curves are range-partitioned one after the other. A block takes the
+    partitions that begin within the same ``block_rows`` rows, so its size
+    doesn't depend on how many partitions there are.
+    """
     axes = [directions(dimension, AXES, seed + c) for c in range(curves)]
     shifts = np.random.default_rng(seed).uniform(-0.5, 0.5, (curves, AXES))
 
@@ -63,8 +69,11 @@ def curve_order(vectors: DataFrame, dimension: int, curves: int, blocks: int, se
                 )
 
     keyed = vectors.mapInArrow(place, "curve int, key long, vec_id long, embedding array<double>")
-    ordered = keyed.repartitionByRange(curves * blocks, "curve", "key", F.xxhash64("vec_id"))
-    return ordered.select(F.spark_partition_id().alias("block"), "curve", "vec_id", "embedding")
+    ordered = keyed.repartitionByRange(partitions, "curve", "key", F.xxhash64("vec_id"))
+    ordered = stored(ordered.select(F.spark_partition_id().alias("range"), "curve", "vec_id", "embedding"), "curve-ranges")
+    begin = F.sum("rows").over(W.orderBy("range")) - F.col("rows")
+    blocks = ordered.groupBy("range").agg(F.count("*").alias("rows")).select("range", F.floor(begin / block_rows).cast("int").alias("block"))
+    return ordered.join(blocks, "range").select("block", "curve", "vec_id", "embedding")
 
 
 def best(ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
@@ -120,11 +129,11 @@ def calibrated_reach(placed: DataFrame, vectors: DataFrame, dimension: int, k: i
         .groupBy("query_id", "vec_id")
         .agg(F.min(F.abs(F.col("block") - F.col("query_block"))).alias("apart"))
     )
-    return int(apart.agg(F.percentile("apart", F.lit(recall))).first()[0] or 0) + 1
+    return ceil(apart.agg(F.percentile("apart", F.lit(recall))).first()[0] or 0)
 
 
 def nearest(
-    embeddings: DataFrame, is_query: str, *, k: int = 20, curves: int = 3, block_rows: int = 2048, recall: float = 0.96, sample: int = 200, seed: int = 11
+    embeddings: DataFrame, is_query: str, *, k: int = 20, curves: int = 3, block_rows: int = 8192, recall: float = 0.96, sample: int = 200, seed: int = 11
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query, as ``(query_id, rank, vec_id, score)``.
 
@@ -137,8 +146,8 @@ def nearest(
     """
     vectors, dimension = comparable(embeddings)
     vectors = stored(vectors, "vectors")
-    blocks = max(1, -(-vectors.count() // block_rows))
-    placed = stored(curve_order(vectors, dimension, curves, blocks, seed), "curves")
+    partitions = curves * max(1, -(-vectors.count() // block_rows))
+    placed = stored(curve_order(vectors, dimension, curves, partitions, block_rows, seed), "curves")
     reach = calibrated_reach(placed, vectors, dimension, k, recall, sample)
     tiles = max(1, -(-vectors.where(is_query).count() // block_rows))
     window = F.sequence(F.col("block") - reach, F.col("block") + reach)
@@ -151,8 +160,8 @@ def nearest(
         if len(asked) and len(there):
             ids, rows_ = asked["vec_id"].to_numpy(), there["vec_id"].to_numpy()
             points, vectors_ = matrix(asked["embedding"], dimension), matrix(there["embedding"], dimension)
-            for start in range(0, len(ids), 512):
-                part = slice(start, start + 512)
+            for start in range(0, len(ids), 256):
+                part = slice(start, start + 256)
                 found.append(best(ids[part], rows_, products(points[part], ids[part], vectors_, rows_), k))
         return pa.Table.from_batches(found, schema=pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
