@@ -152,10 +152,14 @@ def near_duplicates(documents: DataFrame, *, words: int = 3, distance: int = 3)
 
 
 def first_of_each(documents: DataFrame, *, words: int = 3, distance: int = 3) -> DataFrame:
-    """The document with the smallest id of each component, once; rows without an id stay."""
-    kept = near_duplicates(documents, words=words, distance=distance).where("doc_id = component_id")
-    kept = stored(kept.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("times")), "kept-documents")
-    rows = documents.select(F.col("doc_id").alias("at"), F.struct("*").alias("row")).join(kept, F.col("at") == F.col("id"))
-    repeated = rows.where("times > 1").groupBy("at").agg(F.first("row").alias("row"))
-    once = rows.where("times = 1").select("row.*")
-    return once.unionAll(repeated.select("row.*")).unionAll(documents.where("doc_id is null"))
+    """The document with the smallest id of each component, once; rows without an id stay.
+
+    Only ids that go or come more than once are looked up, so most texts stay
+    where they are as long as those ids fit in a broadcast.
+    """
+    found = near_duplicates(documents, words=words, distance=distance).where("doc_id is not null")
+    found = found.groupBy(F.col("doc_id").alias("id"), (F.col("doc_id") == F.col("component_id")).alias("first")).agg(F.count("*").alias("times"))
+    treated = stored(found.where("not first or times > 1"), "treated-documents")
+    rows = documents.select(F.col("doc_id").alias("at"), F.struct("*").alias("row")).join(treated, F.col("at") == F.col("id"), "left")
+    repeated = rows.where("first").groupBy("at").agg(F.first("row").alias("row"))
+    return rows.where("id is null").select("row.*").unionAll(repeated.select("row.*"))
