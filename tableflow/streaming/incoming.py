@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.features import FittedVocabulary, encode_incoming
 from ..schema import SONG_SCHEMA
+from .drops import FILE_AGE
 
 INCOMING_SCHEMA = T.StructType([*SONG_SCHEMA.fields, T.StructField("received_at", T.TimestampType())])
 
@@ -31,6 +32,7 @@ def start_incoming_encoder(
     rows = (
         spark.readStream.schema(INCOMING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", FILE_AGE)
         .parquet(incoming_dir)
     )
     encoded = encode_incoming(fit, rows)
