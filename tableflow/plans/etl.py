@@ -3,7 +3,8 @@ build features and chart data, in that order.
 
 Each stage reads the stored output of the stage before it, so a rerun after
 a failure starts from stored data and gives the same outputs. A stage that
-raises stops the job before any later stage touches its outputs.
+raises stops the job before any later stage touches its outputs; so does
+staging without a single success, which would empty the catalog.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ def etl_job(
         landing.stage_sources(manifest, landing_dir, rewrites), f"{folder}/stage_sources"
     )
 
+    if outputs["stage_sources"].where(F.col("status") == "ok").isEmpty():
+        raise RuntimeError("no source could be staged; the catalog stays as it was")
+
     lines = landing.read_lines(spark, landing_dir)
     catalog, _ = loading.load_catalog(lines, name, f"{folder}/catalog")
     outputs["load_catalog"] = catalog

@@ -27,12 +27,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import lookup_join
-from ..session import spread
+from ..session import cut_lineage, spread
 from ..schema import SONG_COLUMNS, SONG_FIELDS
 
-# A field: a quoted run (with doubled quotes inside) or anything up to a comma.
+# A field: text and quoted runs up to the next comma outside quotes. Runs are
+# matched possessively, so long fields take no stack; a lone quote is text.
 # The text is prefixed with a comma so that every field follows one.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+_FIELD = r',((?:[^,"]++|"[^"]*+"|")*+)'
 
 # Tokens that stand for a missing value.
 NULL_TOKENS = ["", "NA", "null"]
@@ -78,8 +79,13 @@ def odd_line_pairs(lines: DataFrame, chunk_lines: int = RANK_CHUNK_LINES) -> Dat
     chunk, even for a file with a large share of all lines. Only the few odd
     lines take part, so the join here is cheap.
     """
-    odd = lines.where(_quote_count(F.col("text")) % 2 == 1).select(
-        "file_name", "line_no", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).alias("chunk")
+    odd = cut_lineage(
+        lines.where(_quote_count(F.col("text")) % 2 == 1).select(
+            "file_name",
+            "line_no",
+            F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).alias("chunk"),
+            F.col("text").startswith("#").alias("comment"),
+        )
     )
     per_chunk = odd.groupBy("file_name", "chunk").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line")
@@ -97,6 +103,25 @@ def odd_line_pairs(lines: DataFrame, chunk_lines: int = RANK_CHUNK_LINES) -> Dat
         "line_no",
         (F.col("offset") + F.row_number().over(in_chunk)).alias("k"),
         F.coalesce(F.lead("line_no").over(in_chunk), F.col("next_chunk_line")).alias("next_line"),
+        "chunk",
+        "comment",
+    )
+
+
+def _after_comments(pairs: DataFrame) -> DataFrame:
+    """Add ``since``: the ``k`` of the last comment line before each odd line, or 0.
+
+    A ``#`` line with an odd quote count leaves the file outside quotes: it
+    either closes a field or is a comment. Pairing starts again after it.
+    """
+    comment_k = F.max(F.when(F.col("comment"), F.col("k")))
+    chunks = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = pairs.groupBy("file_name", "chunk").agg(comment_k.alias("last")).select(
+        "file_name", "chunk", F.max("last").over(chunks).alias("earlier")
+    )
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    return pairs.join(earlier, ["file_name", "chunk"]).withColumn(
+        "since", F.coalesce(comment_k.over(in_chunk), F.col("earlier"), F.lit(0))
     )
 
 
@@ -106,9 +131,12 @@ def multiline_spans(lines: DataFrame) -> DataFrame:
     Lines with an odd quote count are paired in order within each file (the
     1st opens and the 2nd closes a quoted field, and so on); a pair makes
     lines open..close one record starting at open. An opening line without
-    a closing partner keeps its own line only.
+    a closing partner keeps its own line only. A comment line opens nothing,
+    and pairing starts again after it.
     """
-    opens = odd_line_pairs(lines).where((F.col("k") % 2 == 1) & F.col("next_line").isNotNull())
+    opens = _after_comments(odd_line_pairs(lines)).where(
+        ((F.col("k") - F.col("since")) % 2 == 1) & ~F.col("comment") & F.col("next_line").isNotNull()
+    )
     return opens.select(
         "file_name",
         F.explode(F.sequence("line_no", "next_line")).alias("line_no"),
@@ -153,9 +181,11 @@ def split_fields(text: Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.replace(F.substr(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(f)
+    """The text of a field that is one quoted run; any other field stays as it is."""
+    inner = F.substr(f, F.lit(2), F.length(f) - 2)
+    one_run = ~F.contains(F.replace(inner, F.lit('""'), F.lit("")), F.lit('"'))
+    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2) & one_run
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def header_names(text: Column) -> Column:
