@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import catalog_analytics as analytics
 from .plans import catalog_queries as queries
-from .plans import charts, features, loading, quality, sketches
+from .plans import charts, features, loading, monitoring, quality, sketches
 from .session import configure, read_source, run_dir
 from .sources import csv_files, landing, tables
 from .schema import SONG_SCHEMA
@@ -286,3 +286,19 @@ def export_catalog_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_dir(spark, "csv-export")
     csv_files.write_csv(_songs(spark, source_dir), f"{folder}/songs")
     return csv_files.read_csv(spark, f"{folder}/songs", SONG_SCHEMA)
+
+
+# Watching the daily refresh.
+
+
+def catalog_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.catalog_freshness(_lines(spark, source_dir), read_source(spark, source_dir, "catalog_refreshes"))
+
+
+def genre_vocabulary_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monitoring.genre_vocabulary_drift(_songs(spark, source_dir), read_source(spark, source_dir, "incoming_songs"))
+
+
+def staging_retries(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    return monitoring.staging_retries(read_source(spark, source_dir, "staging_status"))

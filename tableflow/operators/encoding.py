@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-# A vocabulary with at most this many labels is broadcast to the rows.
-BROADCAST_LABELS = 2_000_000
-
 
 def as_label(col: Column) -> Column:
     """The label of a value: the empty string counts as missing."""
@@ -89,13 +86,11 @@ def index_with(
     vocabulary: DataFrame,
     widths: dict[str, int],
     columns: Sequence[str],
-    broadcast_labels: int = BROADCAST_LABELS,
 ) -> DataFrame:
     """Add ``<c>_index`` for each column from a ranked vocabulary table.
 
-    A vocabulary of up to ``broadcast_labels`` labels is broadcast, so the
-    rows are not shuffled; a larger one is joined by a shuffle, where
-    adaptive execution splits a hot label. The index column carries the
+    Spark broadcasts a vocabulary whose size in bytes allows it; a larger one
+    is joined by a shuffle, where adaptive execution splits a hot label. The index column carries the
     category count in its metadata (``K + 1`` with the unknown slot), so an
     MLlib encoder can read it without scanning.
     """
@@ -106,7 +101,6 @@ def index_with(
         lookup = vocabulary.where(F.col("column") == c).select(
             F.col("label").alias(key), F.col("idx").alias(f"_{c}_idx")
         )
-        lookup = F.broadcast(lookup) if k <= broadcast_labels else lookup
         joined = out.withColumn(key, as_label(F.col(c))).join(lookup, key, "left")
         index = F.coalesce(F.col(f"_{c}_idx"), F.lit(float(k))).alias(
             f"{c}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": k + 1, "name": f"{c}_index"}}

@@ -1,34 +1,22 @@
-"""Joins against lookup tables whose size is checked before broadcasting."""
+"""Joins against derived lookup tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import run_dir
 
-# A lookup side is broadcast only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
+def lookup_join(big: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``big`` with a derived ``lookup`` table that is computed once.
 
-def lookup_join(
-    big: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` with a derived ``lookup`` table, broadcasting it only when small.
-
-    The lookup is written to the shared checkpoint folder first, so its row
-    count is known before the join is planned and it is computed only once.
-    A lookup within ``max_broadcast_rows`` is broadcast and ``big`` is not
-    shuffled; a larger one falls back to a shuffled join, where adaptive
-    execution splits skewed keys.
+    The lookup is stored in the shared folder, so its size in bytes is known
+    when the join is planned: below ``spark.sql.autoBroadcastJoinThreshold``
+    it is broadcast and ``big`` stays in place, beyond it both sides are
+    shuffled and adaptive execution splits skewed keys.
     """
-    stored = cut_lineage(lookup)
-    if stored.count() <= max_broadcast_rows:
-        return big.join(F.broadcast(stored), on, how)
-    return big.join(stored, on, how)
+    path = f"{run_dir(big.sparkSession, 'lookup')}/data"
+    lookup.write.parquet(path)
+    return big.join(big.sparkSession.read.schema(lookup.schema).parquet(path), on, how)

@@ -85,7 +85,7 @@ def genre_share_by_year(songs: DataFrame) -> DataFrame:
         "year", "tag", (F.col("n_tag") / F.col("n_year")).alias("share")
     )
     previous = shares.select(
-        (F.col("year") + 1).alias("year"), "tag", F.col("share").alias("prev_share")
+        (F.col("year").cast("bigint") + 1).alias("year"), "tag", F.col("share").alias("prev_share")
     )
     return shares.join(previous, ["year", "tag"], "left").select(
         "year",

@@ -66,15 +66,19 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
+# Inputs of more splits than this are never spread: at the usual split size,
+# that bounds what spreading shuffles to about a gigabyte on any cluster.
+MOST_SPREAD_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over all cores when its input gives fewer partitions.
+    """Spread ``df`` over all cores when its input is a handful of splits.
 
-    Large inputs already arrive in many splits and are returned unchanged;
-    a small input held in one file with one row group would otherwise be
-    parsed by a single task.
+    Larger inputs are returned unchanged; a small input held in one file with
+    one row group would otherwise be parsed by a single task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, MOST_SPREAD_SPLITS + 1):
         return df.repartition(cores)
     return df
 

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["songs", "song_lines", "fetch_manifest", "incoming_songs"]
+TABLES = ["songs", "song_lines", "fetch_manifest", "incoming_songs", "staging_status", "catalog_refreshes"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
