@@ -103,7 +103,7 @@ def build(samples: dict[str, str]) -> LanguageModel:
     return LanguageModel(languages, alphabet, np.concatenate(tables or [np.zeros(0, np.int32)]), np.array(roots), np.array(bits))
 
 
-def fit(labelled: DataFrame, key: str, *, rows: int = 400, characters: int = 150) -> LanguageModel:
+def fit(labelled: DataFrame, key: str, *, rows: int = 250, characters: int = 150) -> LanguageModel:
     """Learn from a bounded sample of ``(key, text, lang)``.
 
     Of each language about ``rows`` texts are drawn by a hash of the key, and
@@ -200,7 +200,7 @@ def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Colu
     def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch.fillna("").tolist()
-            yield pd.concat([predictions(part, shared.value) for part in in_parts(texts, 2_000_000)] or [predictions([], shared.value)], ignore_index=True)
+            yield pd.concat([predictions(part, shared.value) for part in in_parts(texts, 500_000)] or [predictions([], shared.value)], ignore_index=True)
 
     return language(text.cast("string"))
 
