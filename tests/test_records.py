@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableflow.plans import etl
-from tableflow.sources import export_files, tables
+from tableflow.sources import export_files, landing, tables
 
 
 def records(spark, *texts):
@@ -54,3 +54,14 @@ def test_failed_staging_leaves_the_catalog(spark, tmp_path):
     with pytest.raises(RuntimeError, match="staged"):
         etl.etl_job(spark, manifest, f"{tmp_path}/landing", f"{tmp_path}/out", catalog_table="kept_catalog")
     assert spark.table("kept_catalog").count() == 3
+
+
+def test_a_target_below_a_file_fails_alone(spark, tmp_path):
+    (tmp_path / "source.csv").write_text("a\n")
+    uri = f"file://{tmp_path}/source.csv"
+    rows = [(1, uri, "x.csv", True), (2, uri, "x.csv/below.csv", True)]
+    manifest = spark.createDataFrame(rows, "request_id long, uri string, file_name string, overwrite boolean")
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "x.csv").write_text("old\n")
+    found = landing.stage_sources(manifest, str(tmp_path / "landing")).collect()
+    assert {r.request_id: r.status for r in found} == {1: "ok", 2: "failed"}
