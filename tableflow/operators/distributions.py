@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.binning import bin_edges, double_sql, histogram_range, usable, with_bins
@@ -89,15 +89,29 @@ def scatter_grid(
 
 
 def scatter_points(df: DataFrame, columns: Sequence[str], n: int = 1000) -> DataFrame:
-    """At most ``n`` rows of ``columns``, chosen by a hash of their values.
+    """A sample of ``n`` rows of ``columns``, or all rows if there are fewer.
 
-    The choice depends only on the values, never on partitioning or input
-    order: rows are ordered by a hash of the projected values and then by the
-    values themselves, and the first ``n`` kept. Spark runs this as a
-    per-partition top-n, so no task ever holds more than ``n`` rows.
+    Every row, repeats included, is as likely as any other, yet the choice
+    depends only on the values, never on partitioning or input order. Each
+    copy of a point gets a pseudo-random time from an exponential distribution
+    and the ``n`` earliest copies are kept. A point's times are drawn in order
+    from its number of copies, so repeated rows cost one row each per task.
     """
-    cols = [F.col(c) for c in columns]
-    return df.select(*cols).orderBy(F.xxhash64(*cols), *[c.asc_nulls_first() for c in cols]).limit(n)
+    values = [F.col(c) for c in columns]
+
+    def wait(copy: Column) -> Column:
+        """Time between a copy and the one before it."""
+        uniform = (F.pmod(F.xxhash64(copy, *values), F.lit(1 << 52)) + 1) / F.lit(float(1 << 52))
+        return -F.log(uniform) / (F.col("copies") - copy + 1)
+
+    order = [c.asc_nulls_first() for c in values]
+    points = df.groupBy(*values).agg(F.count(F.lit(1)).alias("copies"))
+    # Only the n points whose first copies come earliest can have a copy in the sample.
+    first = points.orderBy(wait(F.lit(1).cast("bigint")), *order).limit(n)
+    copies = first.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.least("copies", F.lit(n)))))
+    so_far = Window.partitionBy(*values).orderBy("copy").rowsBetween(Window.unboundedPreceding, 0)
+    timed = copies.withColumn("time", F.sum(wait(F.col("copy"))).over(so_far))
+    return timed.orderBy("time", *order, "copy").limit(n).select(*values)
 
 
 def correlation(x: str, y: str) -> Column:

@@ -31,7 +31,8 @@ def dance_energy_grid(songs: DataFrame, bins: int = 20) -> DataFrame:
 
 def scatter_points(songs: DataFrame, n: int = 1000) -> DataFrame:
     """A partition-independent sample of at most ``n`` plottable points."""
-    points = songs.where(usable(F.col("danceability")) & usable(F.col("energy")))
+    x, y = F.col("danceability"), F.col("energy")
+    points = songs.where(x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y))
     return dist.scatter_points(points, ["danceability", "energy", "explicit"], n)
 
 

@@ -31,18 +31,20 @@ def etl_job(
     folder: str,
     rewrites: dict[str, str] | None = None,
     catalog_table: str | None = None,
+    http_timeout: float | None = None,
 ) -> DataFrame:
     """Run the whole pipeline; one row per output with its row count.
 
     ``folder`` receives the stage outputs: staging status, catalog table,
-    query results, feature table, vocabulary and chart data.
+    query results, feature table, vocabulary and chart data. Sources behind
+    ``http(s)`` are fetched only if ``http_timeout`` is given.
     """
     configure(spark)
     name = catalog_table or f"catalog_{uuid.uuid4().hex[:8]}"
     outputs: dict[str, DataFrame] = {}
 
     outputs["stage_sources"] = _stored(
-        landing.stage_sources(manifest, landing_dir, rewrites), f"{folder}/stage_sources"
+        landing.stage_sources(manifest, landing_dir, rewrites, http_timeout=http_timeout), f"{folder}/stage_sources"
     )
 
     if outputs["stage_sources"].where(F.col("status") == "ok").isEmpty():

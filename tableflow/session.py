@@ -8,7 +8,6 @@ executor, and reading it back cuts long lineages.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +52,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of a job, under the shared root."""
-    path = f"{shared_root(spark)}/tableflow/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:") :] if path.startswith("file:") else path
-        os.makedirs(local, exist_ok=True)
-    return path
+    """The path of a new, unique folder for one run of a job, under the shared root."""
+    return f"{shared_root(spark)}/tableflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -77,6 +78,18 @@ def test_scatter_points_do_not_depend_on_partitioning(spark):
     assert len(dist.scatter_points(df.limit(20), ["d", "e", "x"], 100).collect()) == 20
 
 
+def test_scatter_points_sample_repeated_rows_evenly(spark):
+    """A point with half of all rows gets about half of the sample, and no more copies than it has."""
+    rows = [(0.5, 0.5, None)] * 20000 + [(i / 100, 0.1, True) for i in range(100)] * 200
+    df = spark.createDataFrame(rows, "d double, e double, x boolean")
+    got = Counter(map(tuple, dist.scatter_points(df, ["d", "e", "x"], 1000).collect()))
+    assert sum(got.values()) == 1000
+    assert 420 < got[(0.5, 0.5, None)] < 580
+    assert len(got) > 90
+    few = spark.createDataFrame([(0.5, 0.5, None)] * 7 + [(0.1, float("inf"), True)], df.schema)
+    assert Counter(map(tuple, dist.scatter_points(few, ["d", "e", "x"], 10).collect())) == {(0.5, 0.5, None): 7, (0.1, float("inf"), True): 1}
+
+
 def test_encoding_ranks_ties_nulls_and_unseen(spark, tmp_path):
     fit_rows = [("z",), ("z",), ("b",), ("a",), ("B",), (None,), (None,), (None,), ("",)]
     df = spark.createDataFrame(fit_rows, "g string")
