@@ -159,9 +159,12 @@ def dance_energy_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 # Features.
 
 
-def index_genres(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = run_dir(spark, "genre-vocabulary")
-    return features.index_genres(_songs(spark, source_dir), f"{folder}/model")
+def index_genres(spark: SparkSession, source_dir: str, vocabulary: str = "genre_vocabulary") -> DataFrame:
+    """Fit the genre vocabulary and publish it under the name ``vocabulary``."""
+    path = f"{run_dir(spark, 'genre-vocabulary')}/model"
+    labels = features.index_genres(_songs(spark, source_dir), path)
+    tables.publish(spark, vocabulary, path)
+    return labels
 
 
 def prepare_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,14 +172,19 @@ def prepare_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.prepare_features(_songs(spark, source_dir), f"{folder}/model", f"{folder}/features")
 
 
-def _saved_genre_fit(spark: SparkSession, source_dir: str) -> features.FittedVocabulary:
-    folder = run_dir(spark, "genre-vocabulary")
-    features.index_genres(_songs(spark, source_dir), f"{folder}/model")
-    return features.load_vocabulary(spark, f"{folder}/model", ["genre"])
+def _saved_genre_fit(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> features.FittedVocabulary:
+    """The published vocabulary of that name; without a name, one fitted on the folder's songs."""
+    if vocabulary:
+        path = tables.published(spark, vocabulary)
+    else:
+        path = f"{run_dir(spark, 'genre-vocabulary')}/model"
+        features.index_genres(_songs(spark, source_dir), path)
+    return features.load_vocabulary(spark, path, ["genre"])
 
 
-def encode_incoming(spark: SparkSession, source_dir: str) -> DataFrame:
-    fit = _saved_genre_fit(spark, source_dir)
+def encode_incoming(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode the received rows with a published vocabulary, or one fitted on the catalog."""
+    fit = _saved_genre_fit(spark, source_dir, vocabulary)
     return features.encode_incoming(fit, read_source(spark, source_dir, "incoming_songs"))
 
 
@@ -232,17 +240,24 @@ def upsert_incoming_songs(spark: SparkSession, source_dir: str) -> DataFrame:
 # Loading and file checks.
 
 
-def load_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = run_dir(spark, "load")
-    stored, _ = loading.load_catalog(_lines(spark, source_dir), _table_name("catalog"), f"{folder}/catalog")
+def load_catalog(spark: SparkSession, source_dir: str, table: str = "catalog") -> DataFrame:
+    """Replace the catalog table and publish it, so that later sessions can open it."""
+    path = f"{run_dir(spark, 'load')}/catalog"
+    stored, _ = loading.load_catalog(_lines(spark, source_dir), table, path)
+    tables.publish(spark, table, path)
     return stored
 
 
-def load_catalog_validated(spark: SparkSession, source_dir: str) -> DataFrame:
+def open_catalog(spark: SparkSession, table: str = "catalog") -> DataFrame:
+    """The catalog that ``load_catalog`` published last, in this session or another."""
+    return tables.point_table(spark, table, tables.published(spark, table))
+
+
+def load_catalog_validated(
+    spark: SparkSession, source_dir: str, table: str = "validated_catalog", quarantine: str = "quarantine"
+) -> DataFrame:
     folder = run_dir(spark, "validated-load")
-    catalog, _, _ = loading.load_catalog_validated(
-        _lines(spark, source_dir), _table_name("catalog"), _table_name("quarantine"), folder
-    )
+    catalog, _, _ = loading.load_catalog_validated(_lines(spark, source_dir), table, quarantine, folder)
     return catalog
 
 

@@ -24,15 +24,15 @@ log = logging.getLogger(__name__)
 
 
 def records_of(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleaned lines and the records split from them."""
+    """The records of the landed lines, and the lines that mark headers and record boundaries."""
     cleaned = ef.clean_lines(lines)
-    return cleaned, ef.split_records(cleaned)
+    marked = ef.marked_lines(cleaned)
+    return ef.split_records(cleaned, marked), marked
 
 
 def parsed_catalog(lines: DataFrame) -> DataFrame:
     """Every record of the landed files as typed catalog columns (lenient)."""
-    cleaned, records = records_of(lines)
-    return ef.parse_lenient(records, cleaned).select(*SONG_COLUMNS)
+    return ef.parse_lenient(*records_of(lines)).select(*SONG_COLUMNS)
 
 
 def load_catalog(lines: DataFrame, table: str, path: str, fmt: str = "parquet") -> tuple[DataFrame, int]:
@@ -53,17 +53,16 @@ def load_catalog(lines: DataFrame, table: str, path: str, fmt: str = "parquet")
 
 def validated_records(lines: DataFrame) -> DataFrame:
     """Every record with its typed values and rejection reason (null if valid)."""
-    cleaned, records = records_of(lines)
-    return ef.parse_validated(records, cleaned)
+    return ef.parse_validated(*records_of(lines))
 
 
 def load_catalog_validated(
-    lines: DataFrame, table: str, quarantine_table: str, folder: str, fmt: str = "parquet"
+    lines: DataFrame, table: str, quarantine_table: str, folder: str
 ) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """Load well-formed records into ``table``; send the rest to ``quarantine_table``.
 
-    Records are parsed once and staged in ``folder``; the catalog and the
-    quarantine are written from the staged copy. Returns both stored tables
+    Records are parsed and written once, to a part of ``folder`` for each of
+    the two tables. Returns both stored tables
     and the counts of valid and rejected records.
     """
     spark = lines.sparkSession
@@ -74,12 +73,13 @@ def load_catalog_validated(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
         F.count(F.col("reason")).alias("n_rejected"),
     )
-    checked.write.mode("overwrite").parquet(f"{folder}/parsed")
-    staged = spark.read.parquet(f"{folder}/parsed")
-    valid = staged.where(F.col("reason").isNull()).select("file_name", "line_no", *SONG_COLUMNS)
-    rejected = staged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "text")
-    catalog = tables.overwrite_table(valid, table, f"{folder}/catalog", fmt)
-    quarantine = tables.overwrite_table(rejected, quarantine_table, f"{folder}/quarantine", fmt)
+    rejected = F.col("reason").isNotNull()
+    parts = checked.drop("landed_at").withColumns({"text": F.when(rejected, F.col("text")), "rejected": rejected})
+    parts.write.mode("overwrite").partitionBy("rejected").parquet(f"{folder}/records")
+    valid_columns = checked.select("file_name", "line_no", *SONG_COLUMNS).schema
+    rejected_columns = checked.select("file_name", "line_no", "reason", "text").schema
+    catalog = tables.point_table(spark, table, f"{folder}/records/rejected=false", schema=valid_columns)
+    quarantine = tables.point_table(spark, quarantine_table, f"{folder}/records/rejected=true", schema=rejected_columns)
     stats = {k: int(v) for k, v in counted.get.items()}
     log.info("catalog table %s: %d valid records; %d quarantined in %s",
              table, stats["n_valid"], stats["n_rejected"], quarantine_table)
@@ -130,10 +130,9 @@ def file_facts(lines: DataFrame) -> DataFrame:
     ).withColumn("days_late", F.date_diff(_utc_date(F.col("landed_at")), F.col("drop_date")).cast("int"))
 
 
-def header_status(lines: DataFrame) -> DataFrame:
+def header_status(marked: DataFrame) -> DataFrame:
     """Per file: ``ok``, ``reordered``, ``extra_columns`` or ``missing``."""
-    first = ef.clean_lines(lines.where(F.col("line_no") == 1))
-    names = ef.header_names(F.col("text"))
+    names = ef.header_names(F.col("first_line"))
     expected = F.array(*[F.lit(c) for c in SONG_COLUMNS])
     has_all = ef.has_all(names, SONG_COLUMNS)
     status = (
@@ -142,13 +141,14 @@ def header_status(lines: DataFrame) -> DataFrame:
         .when(has_all, F.lit("extra_columns"))
         .otherwise(F.lit("missing"))
     )
-    return first.select("file_name", status.alias("header_status"))
+    return marked.where("line_no = 1").select("file_name", status.alias("header_status"))
 
 
 def validate_drop_files(lines: DataFrame) -> DataFrame:
     """Per landed file: header check, line and record counts, and lateness."""
+    records, marked = records_of(lines)
     outcome = (
-        validated_records(lines)
+        ef.parse_validated(records, marked)
         .groupBy("file_name")
         .agg(
             F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
@@ -156,7 +156,7 @@ def validate_drop_files(lines: DataFrame) -> DataFrame:
         )
     )
     facts = file_facts(lines)
-    headers = header_status(lines)
+    headers = header_status(marked)
     return (
         facts.join(headers, "file_name", "left")
         .join(outcome, "file_name", "left")
@@ -240,12 +240,12 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
 def infer_catalog_schema(lines: DataFrame) -> DataFrame:
     """Type of every header column from the text values of the headed files.
 
-    One pass: each field is tagged with its column name and tested against
+    Each field is tagged with its column name and tested against
     the int, bigint, double and boolean patterns; the per-column verdicts
     are combined by a partial aggregation.
     """
-    cleaned, records = records_of(lines)
-    joined = ef.with_headers(records, cleaned)
+    records, marked = records_of(lines)
+    joined = ef.with_headers(records, marked)
     headed = joined.where(
         F.coalesce(ef.has_all(F.col("header"), SONG_COLUMNS), F.lit(False)) & (F.col("record_line") != 1)
     )
@@ -253,8 +253,8 @@ def infer_catalog_schema(lines: DataFrame) -> DataFrame:
         "header", F.posexplode(ef.split_fields(F.col("text"))).alias("pos", "value")
     ).where((F.col("pos") < F.size("header")) & (F.col("value") != ""))
     headed_names = (
-        cleaned.where(F.col("line_no") == 1)
-        .select(ef.header_names(F.col("text")).alias("h"))
+        marked.where("line_no = 1")
+        .select(ef.header_names(F.col("first_line")).alias("h"))
         .where(ef.has_all(F.col("h"), SONG_COLUMNS))
         .select(F.explode("h").alias("column_name"))
         .distinct()

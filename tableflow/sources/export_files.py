@@ -13,6 +13,8 @@ Parsing is distributed: no step needs a file's lines in one task.
 * Headers. Line 1 of a file is its header when it names the catalog columns;
   headers are one row per file and are joined to the records behind a size
   check.
+* Scans. One pass over the lines stores those two kinds of line; everything
+  about headers and record boundaries is worked out from that small table.
 * Fields. Fields are matched left to right by a linear regular expression
   (a quoted field, or text up to the next comma), then unquoted. Values are
   converted to the catalog types with explicit patterns, so a malformed value
@@ -62,12 +64,30 @@ def _is_skippable(text: Column) -> Column:
     return (F.trim(text) == F.lit("")) | text.startswith("#")
 
 
+def marked_lines(lines: DataFrame) -> DataFrame:
+    """The cleaned lines that shape how others are read, found in one pass and stored.
+
+    Kept are line 1 of each file, with its text in ``first_line``, and the
+    lines with an odd number of quotes (``odd``).
+    """
+    odd = _quote_count(F.col("text")) % 2 == 1
+    return cut_lineage(
+        lines.where((F.col("line_no") == 1) | odd).select(
+            "file_name",
+            "line_no",
+            F.when(F.col("line_no") == 1, F.col("text")).alias("first_line"),
+            odd.alias("odd"),
+            F.col("text").startswith("#").alias("comment"),
+        )
+    )
+
+
 # Lines per chunk when ranking quote-opening lines within a file: bounds the
 # rows one window task sorts, however large a single file is.
 RANK_CHUNK_LINES = 1 << 20
 
 
-def odd_line_pairs(lines: DataFrame, chunk_lines: int = RANK_CHUNK_LINES) -> DataFrame:
+def odd_line_pairs(marked: DataFrame, chunk_lines: int = RANK_CHUNK_LINES) -> DataFrame:
     """``(file_name, line_no, k, next_line)`` for the lines with an odd quote
     count: ``k`` numbers them 1, 2, ... in line order within each file and
     ``next_line`` is the following such line of the file (null for the last).
@@ -79,13 +99,8 @@ def odd_line_pairs(lines: DataFrame, chunk_lines: int = RANK_CHUNK_LINES) -> Dat
     chunk, even for a file with a large share of all lines. Only the few odd
     lines take part, so the join here is cheap.
     """
-    odd = cut_lineage(
-        lines.where(_quote_count(F.col("text")) % 2 == 1).select(
-            "file_name",
-            "line_no",
-            F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).alias("chunk"),
-            F.col("text").startswith("#").alias("comment"),
-        )
+    odd = marked.where("odd").select(
+        "file_name", "line_no", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).alias("chunk"), "comment"
     )
     per_chunk = odd.groupBy("file_name", "chunk").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first_line")
@@ -125,7 +140,7 @@ def _after_comments(pairs: DataFrame) -> DataFrame:
     )
 
 
-def multiline_spans(lines: DataFrame) -> DataFrame:
+def multiline_spans(marked: DataFrame) -> DataFrame:
     """``(file_name, line_no, record_line)`` for lines inside multi-line records.
 
     Lines with an odd quote count are paired in order within each file (the
@@ -134,7 +149,7 @@ def multiline_spans(lines: DataFrame) -> DataFrame:
     a closing partner keeps its own line only. A comment line opens nothing,
     and pairing starts again after it.
     """
-    opens = _after_comments(odd_line_pairs(lines)).where(
+    opens = _after_comments(odd_line_pairs(marked)).where(
         ((F.col("k") - F.col("since")) % 2 == 1) & ~F.col("comment") & F.col("next_line").isNotNull()
     )
     return opens.select(
@@ -144,15 +159,15 @@ def multiline_spans(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """Group cleaned lines into records.
+def split_records(lines: DataFrame, marked: DataFrame) -> DataFrame:
+    """Group cleaned lines into records, given their ``marked_lines``.
 
     Returns ``(file_name, landed_at, record_line, text)`` where ``record_line``
     is the line number of the record's first line and ``text`` joins its
     lines with line breaks. Blank lines and ``#`` comment lines outside a
     quoted field are dropped.
     """
-    spans = multiline_spans(lines)
+    spans = multiline_spans(marked)
     located = lookup_join(lines, spans, ["file_name", "line_no"], "left")
     single = located.where(F.col("record_line").isNull() & ~_is_skippable(F.col("text"))).select(
         "file_name", "landed_at", F.col("line_no").alias("record_line"), "text"
@@ -224,11 +239,9 @@ def convert(v: Column, kind: str) -> tuple[Column, Column]:
     return value, acceptable
 
 
-def with_headers(records: DataFrame, lines: DataFrame) -> DataFrame:
+def with_headers(records: DataFrame, marked: DataFrame) -> DataFrame:
     """Attach each file's header names (from its line 1) to its records."""
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", header_names(F.col("text")).alias("header")
-    )
+    headers = marked.where("line_no = 1").select("file_name", header_names(F.col("first_line")).alias("header"))
     return lookup_join(records, headers, "file_name", "left")
 
 
@@ -236,7 +249,7 @@ def has_all(header: Column, names: Sequence[str]) -> Column:
     return F.forall(F.array(*[F.lit(n) for n in names]), lambda n: F.array_contains(header, n))
 
 
-def raw_values(records: DataFrame, lines: DataFrame, headed: Column, by_position: Column) -> DataFrame:
+def raw_values(records: DataFrame, marked: DataFrame, headed: Column, by_position: Column) -> DataFrame:
     """Records with their fields and the raw text of every catalog column.
 
     ``headed`` says whether the file's line 1 is a header (that line is then
@@ -244,7 +257,7 @@ def raw_values(records: DataFrame, lines: DataFrame, headed: Column, by_position
     column order instead of the header names. Each step is its own
     projection, so the field split and the header lookups run once per row.
     """
-    joined = with_headers(records, lines)
+    joined = with_headers(records, marked)
     split = joined.select(
         "file_name",
         "landed_at",
@@ -290,7 +303,7 @@ def typed_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_lenient(records: DataFrame, lines: DataFrame) -> DataFrame:
+def parse_lenient(records: DataFrame, marked: DataFrame) -> DataFrame:
     """Typed catalog rows from every record, best effort.
 
     A file's line 1 is its header when it names ``artist``; otherwise the
@@ -299,11 +312,11 @@ def parse_lenient(records: DataFrame, lines: DataFrame) -> DataFrame:
     convert are null.
     """
     headed = F.coalesce(F.array_contains("header", "artist"), F.lit(False))
-    raw = raw_values(records, lines, headed, ~headed)
+    raw = raw_values(records, marked, headed, ~headed)
     return typed_values(raw).select("file_name", "record_line", *SONG_COLUMNS)
 
 
-def parse_validated(records: DataFrame, lines: DataFrame) -> DataFrame:
+def parse_validated(records: DataFrame, marked: DataFrame) -> DataFrame:
     """Every record with its typed values and a rejection reason.
 
     A file is headed when line 1 names all catalog columns (in any order,
@@ -314,7 +327,7 @@ def parse_validated(records: DataFrame, lines: DataFrame) -> DataFrame:
     field does not convert to its column's type.
     """
     headed = F.coalesce(has_all(F.col("header"), SONG_COLUMNS), F.lit(False))
-    typed = typed_values(raw_values(records, lines, headed, F.lit(False)))
+    typed = typed_values(raw_values(records, marked, headed, F.lit(False)))
     all_ok = F.lit(True)
     for i in range(len(SONG_COLUMNS)):
         all_ok = all_ok & F.col(f"_ok_{i}")

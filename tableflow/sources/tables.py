@@ -7,11 +7,13 @@ stale catalog entry cannot collide with leftover files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+from ..session import shared_root
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -29,13 +31,37 @@ def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -
     callers read what was written rather than recomputing the input plan. A
     transactional format such as Delta can be passed as ``fmt`` where installed.
     """
-    spark = df.sparkSession
     df.write.format(fmt).mode("overwrite").save(path)
+    return point_table(df.sparkSession, name, path, fmt)
+
+
+def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """Make ``name`` the table of the files at ``path``, instead of any earlier table."""
     drop_table(spark, name)
-    spark.catalog.createTable(name, path=path, source=fmt)
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
     return spark.table(name)
 
 
+def _versions(spark: SparkSession, name: str) -> str:
+    return f"{shared_root(spark)}/tableflow/published/{name}"
+
+
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Record ``path`` as the newest version of the result ``name``.
+
+    Sessions that share ``spark.checkpoint.dir`` find it with ``published``.
+    Each version is a folder of its own, so that jobs can publish at once.
+    """
+    version = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
+    version.write.parquet(f"{_versions(spark, name)}/{uuid.uuid4().hex}")
+
+
+def published(spark: SparkSession, name: str) -> str:
+    """Where the newest version of the result ``name`` is stored."""
+    versions = spark.read.schema("path string, published_at timestamp").parquet(f"{_versions(spark, name)}/*")
+    return versions.orderBy(F.desc("published_at"), "path").first()["path"]
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Every column of a stored table."""
     return spark.table(name)

@@ -6,8 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tableflow import jobs
 from tableflow.plans import loading
+from tableflow.schema import SONG_COLUMNS
 from tableflow.session import read_source
+from tableflow.sources import export_files, tables
 
 from .brute_force import lenient, validated
 
@@ -58,6 +61,41 @@ def test_load_catalog_replaces_table_and_counts(spark, data_root, tmp_path):
     assert spark.table("catalog_load_test").count() == n2
 
 
+def test_validated_load_fills_both_tables(spark, data_root, tmp_path):
+    lines = read_source(spark, str(data_root / "sf0.001"), "song_lines")
+    valid, rejected = validated(_lines_by_file(lines))
+    catalog, quarantine, sizes = loading.load_catalog_validated(lines, "valid_test", "rejected_test", str(tmp_path / "v1"))
+    assert sorted(_key(r) for r in catalog.collect()) == sorted(map(_key, valid))
+    assert sorted(map(tuple, quarantine.collect())) == sorted(rejected)
+    assert sizes == {"n_valid": len(valid), "n_rejected": len(rejected)}
+    # Made-up file: a header without records leaves both tables empty.
+    header = spark.createDataFrame([("a.csv", None, 1, ",".join(SONG_COLUMNS))], lines.select("file_name", "landed_at", "line_no", "text").schema)
+    loading.load_catalog_validated(header, "valid_test", "rejected_test", str(tmp_path / "v2"))
+    assert spark.table("valid_test").isEmpty() and spark.table("rejected_test").isEmpty()
+
+
+def test_later_sessions_find_the_catalog_and_the_vocabulary(spark, data_root):
+    source = str(data_root / "sf0.001")
+    jobs.load_catalog(spark, str(data_root / "odd"), table="lasting_catalog")
+    n = jobs.load_catalog(spark, source, table="lasting_catalog").count()
+    jobs.index_genres(spark, source, vocabulary="lasting_genres")
+    encoded = jobs.encode_incoming(spark, source).collect()
+    tables.drop_table(spark, "lasting_catalog")  # as in a session whose catalog is new
+    later = spark.newSession()
+    assert jobs.open_catalog(later, "lasting_catalog").count() == n
+    assert later.table("lasting_catalog").count() == n
+    again = jobs.encode_incoming(later, source, vocabulary="lasting_genres").collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, encoded))
+
+
+def test_loading_scans_the_lines_three_times(spark, data_root):
+    """One scan marks headers and record boundaries; plain and multi-line records take one each."""
+    lines = read_source(spark, str(data_root / "sf0.001"), "song_lines")
+    records, marked = loading.records_of(lines)
+    plan = export_files.parse_lenient(records, marked)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "text#" in line for line in plan.splitlines()) == 2
+
+
 def test_duplicate_deliveries_compares_whole_content(spark):
     # Made-up export lines for the test: b repeats a, c differs from a in one line.
     rows = [

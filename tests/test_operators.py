@@ -195,7 +195,8 @@ def test_records_span_quoted_line_breaks(spark):
     df = spark.createDataFrame(
         [("f.csv", n, t) for n, t in lines], "file_name string, line_no int, text string"
     ).withColumn("landed_at", F.current_timestamp())
-    recs = ef.split_records(ef.clean_lines(df)).orderBy("record_line").collect()
+    lines = ef.clean_lines(df)
+    recs = ef.split_records(lines, ef.marked_lines(lines)).orderBy("record_line").collect()
     assert [(r.record_line, r.text) for r in recs] == [(1, "a,b"), (2, '1,"first\nsecond"'), (6, "2,plain")]
 
 
@@ -278,6 +279,6 @@ def test_odd_line_pairs_across_chunks(spark):
     # Made-up lines for the test: every third line carries an odd quote count.
     rows = [("f", n, '"' if n % 3 == 0 else "x") for n in range(1, 301)] + [("g", 5, '"')]
     df = spark.createDataFrame(rows, "file_name string, line_no int, text string")
-    got = sorted((r.file_name, r.line_no, r.k, r.next_line) for r in ef.odd_line_pairs(df, chunk_lines=7).collect())
+    got = sorted((r.file_name, r.line_no, r.k, r.next_line) for r in ef.odd_line_pairs(ef.marked_lines(df), chunk_lines=7).collect())
     expected = [("f", n, n // 3, n + 3 if n < 300 else None) for n in range(3, 301, 3)] + [("g", 5, 1, None)]
     assert got == sorted(expected)

@@ -12,7 +12,7 @@ from tableflow.sources import export_files, landing, tables
 def records(spark, *texts):
     rows = [("f", datetime(2026, 1, 1), i + 1, t) for i, t in enumerate(texts)]
     lines = spark.createDataFrame(rows, "file_name string, landed_at timestamp, line_no int, text string")
-    found = export_files.split_records(lines).select("record_line", export_files.split_fields(F.col("text")).alias("fields"))
+    found = export_files.split_records(lines, export_files.marked_lines(lines)).select("record_line", export_files.split_fields(F.col("text")).alias("fields"))
     return {r.record_line: r.fields for r in found.collect()}
 
 
