@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,22 +26,35 @@ from tableflow.llm.storage import stored
 END_OF_DOCUMENT = 0
 # The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as \s has it there. The pattern's look-ahead overflows its stack on much longer runs.
+GAP, LONGEST_GAP = re.compile(r"[^\S\x1c-\x1f]+"), 100_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, draw long"
 
 
 @functools.lru_cache(maxsize=2)
-def encoding(rank_file: str):
+def encoding(rank_file: str, pattern: str = PATTERN):
     """The byte-level BPE of a rank file, loaded once in each Python process."""
     import tiktoken
 
     with open(rank_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def token_ids(text: str | None, rank_file: str) -> np.ndarray:
-    """A document's ids, closed by the end-of-document id."""
-    return np.array([*encoding(rank_file).encode_ordinary(text or ""), END_OF_DOCUMENT], dtype="<u4")
+    """A document's ids, closed by the end-of-document id.
+
+    Very long runs of white space are encoded by themselves, cut where the
+    pattern cuts them: before their last character, unless the text ends.
+    """
+    text, ids, at = text or "", [], 0
+    for gap in GAP.finditer(text) if len(text) > LONGEST_GAP else ():
+        if len(gap[0]) > LONGEST_GAP:
+            end = gap.end() - (gap.end() < len(text))
+            ids += encoding(rank_file).encode_ordinary(text[at : gap.start()])
+            ids += encoding(rank_file, r"(?s).+").encode_ordinary(text[gap.start() : end])
+            at = end
+    return np.array([*ids, *encoding(rank_file).encode_ordinary(text[at:]), END_OF_DOCUMENT], dtype="<u4")
 
 
 def cut_pieces(documents: DataFrame, rank_file: str, length: int, seed: int) -> DataFrame:
