@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tableflow.llm.storage import stored
 
 FIELD = b"\0"  # a variable field; no word of a line can be this
-DIGIT = re.compile(rb"\S*\d\S*")
+DIGIT = re.compile(rb"(?<!\S)[^\s\d]*\d\S*")
 LINES = "doc_id long, line_no int, leaf long, line long, words binary"
 # A leaf with more distinct lines is parsed in parts, whose templates are then merged.
 PART = 20_000
