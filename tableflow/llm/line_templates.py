@@ -4,6 +4,7 @@ Lines go down a tree of fixed depth: by their number of words, then by their
 leading words. Words with digits are variable fields from the start. In a
 leaf, lines that agree in most places share a template, whose other places
 become variable fields. A template found in several documents is boilerplate.
+Lines of few words say too little for a template and recur only as they are.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from tableflow.llm.storage import stored
 
 FIELD = b"\0"  # a variable field; no word of a line can be this
 DIGIT = re.compile(rb"(?<!\S)[^\s\d]*\d\S*")
+# Letters of scripts without spaces between words, in UTF-8: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+LETTER = re.compile(rb"(?s)\xe0[\xb8-\xbb].|\xe1[\x80-\x82\x9e\x9f].|\xe3[\x80-\xbf].|[\xe4-\xe9]..|\xf0[\xa0-\xb3]..")
+EXACT = (1 << 64) - 1  # seed for lines that are compared as they are; others have their number of words
 LINES = "doc_id long, line_no int, leaf long, line long, words binary"
 # A leaf with more distinct lines is parsed in parts, whose templates are then merged.
 PART = 20_000
@@ -39,16 +43,29 @@ def parse_line(line: bytes, leading: int) -> tuple[int, int, bytes]:
     return signed(leaf), signed(xxhash.xxh64_intdigest(b" ".join(words))), codes
 
 
+def place_line(line: bytes, leading: int, least_words: int) -> tuple[int, int, bytes]:
+    """Like ``parse_line``, with each letter of a script without spaces as a word.
+
+    A line with under ``least_words`` words has a leaf of its own, by its
+    exact words.
+    """
+    found = parse_line(line if line.isascii() else LETTER.sub(rb" \g<0> ", line), leading)
+    if len(found[2]) >= least_words:
+        return found
+    exact = signed(xxhash.xxh64_intdigest(b" ".join(line.split()), EXACT))
+    return exact, exact, b""
+
+
 def parse_lines(documents: DataFrame, leading: int, least_words: int) -> DataFrame:
-    """Every line of ``least_words`` words or more."""
+    """Every line that isn't blank."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (doc_id, number, *parse_line(line, leading))
+                (doc_id, number, *place_line(line, leading, least_words))
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
                 for number, line in enumerate((text.as_py() or b"").split(b"\n"))
-                if len(line.split(None, least_words)) >= least_words
+                if line.strip()
             ]
             columns = list(zip(*rows)) if rows else [()] * 5
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
@@ -104,8 +121,8 @@ def recurring_lines(documents: DataFrame, *, leading: int = 3, agreement: float
     """``(doc_id, line_no, first_id)``: lines whose template an earlier document has.
 
     ``line_no`` counts from 0, and ``first_id`` is the smallest ``doc_id``
-    with the template, which keeps its lines. Lines under ``least_words``
-    words say too little to be told apart and never recur.
+    with the template, which keeps its lines. Lines with under ``least_words``
+    words recur only if they are equal.
     """
     lines = stored(parse_lines(documents, leading, least_words), "lines")
     spread = {"first_id": F.min("doc_id"), "last_id": F.max("doc_id")}
