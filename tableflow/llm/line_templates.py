@@ -46,11 +46,11 @@ def parse_line(line: bytes, leading: int) -> tuple[int, int, bytes]:
 def place_line(line: bytes, leading: int, least_words: int) -> tuple[int, int, bytes]:
     """Like ``parse_line``, with each letter of a script without spaces as a word.
 
-    A line with under ``least_words`` words has a leaf of its own, by its
-    exact words.
+    A line with under ``least_words`` words besides its fields has a leaf of
+    its own, by its exact words.
     """
     found = parse_line(line if line.isascii() else LETTER.sub(rb" \g<0> ", line), leading)
-    if len(found[2]) >= least_words:
+    if len(found[2]) - found[2].count(0) >= least_words:
         return found
     exact = signed(xxhash.xxh64_intdigest(b" ".join(line.split()), EXACT))
     return exact, exact, b""
@@ -85,7 +85,8 @@ class Leaf:
         """The line whose template this one follows; itself, if it starts a new one."""
         codes = np.frombuffer(words, np.uint8)
         if self.places is not None:
-            same = (self.places[: len(self.lines)] == codes).mean(axis=1)
+            constant = codes > 0
+            same = ((self.places[: len(self.lines)] == codes) & constant).sum(axis=1) / max(1, constant.sum())
             best = int(same.argmax())
             if same[best] >= self.agreement:
                 self.places[best][self.places[best] != codes] = 0
@@ -122,7 +123,7 @@ def recurring_lines(documents: DataFrame, *, leading: int = 3, agreement: float
 
     ``line_no`` counts from 0, and ``first_id`` is the smallest ``doc_id``
     with the template, which keeps its lines. Lines with under ``least_words``
-    words recur only if they are equal.
+    words besides variable fields recur only if they are equal.
     """
     lines = stored(parse_lines(documents, leading, least_words), "lines")
     spread = {"first_id": F.min("doc_id"), "last_id": F.max("doc_id")}
