@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 BREAK, UNKNOWN = 0, 1  # codes of what isn't a letter, and of letters that no sample has
 UNDETERMINED = "und"
+# Bits that a text may cost for names, codes and the like before it counts as foreign.
+SPARE_BITS = 200
 
 
 @functools.lru_cache(maxsize=1)
@@ -103,6 +105,21 @@ def build(samples: dict[str, str]) -> LanguageModel:
     return LanguageModel(languages, alphabet, np.concatenate(tables or [np.zeros(0, np.int32)]), np.array(roots), np.array(bits))
 
 
+def draw(labelled: DataFrame, place: Column, rows: int) -> DataFrame | None:
+    """About ``rows`` texts of each language, by the hash ``place``; None if no text has a language."""
+    labelled = labelled.where("text is not null and lang is not null")
+    shares = {r.lang: min(1.0, 1.2 * rows / r["count"]) for r in labelled.groupBy("lang").count().collect()}
+    if not shares:
+        return None
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+    return labelled.where(F.pmod(place, F.lit(1_000_000)) < share * 1_000_000)
+
+
+def middle_of(text: str, characters: int) -> Column:
+    """Where the ``characters`` characters in the middle of a text begin, from 1."""
+    return F.greatest(F.lit(1), F.floor((F.length(text) - characters) / 2).cast("int"))
+
+
 def fit(labelled: DataFrame, key: str, *, rows: int = 250, characters: int = 150) -> LanguageModel:
     """Learn from a bounded sample of ``(key, text, lang)``.
 
@@ -110,13 +127,10 @@ def fit(labelled: DataFrame, key: str, *, rows: int = 250, characters: int = 150
     each gives ``characters`` characters from its middle. Null texts and
     languages teach nothing.
     """
-    labelled = labelled.where("text is not null and lang is not null")
-    shares = {r.lang: min(1.0, 1.2 * rows / r["count"]) for r in labelled.groupBy("lang").count().collect()}
-    if not shares:
+    drawn = draw(labelled, F.xxhash64(key), rows)
+    if drawn is None:
         return build({})
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    drawn = labelled.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
-    middle = F.greatest(F.lit(1), F.floor((F.length("text") - characters) / 2).cast("int"))
+    middle = middle_of("text", characters)
     samples: dict[str, list[str]] = {}
     for row in drawn.select("lang", F.substring(F.col("text"), middle, F.lit(characters)).alias("part")).orderBy(F.xxhash64(key), "part").collect():
         samples.setdefault(row.lang, []).append(row.part)
@@ -169,12 +183,12 @@ def in_parts(texts: list[str], characters: int) -> Iterator[list[str]]:
 
 
 def predictions(texts: list[str], model: LanguageModel) -> pd.DataFrame:
-    """Language, score and share of known letters of each text."""
+    """Language, score, share of known letters and cost of each text."""
     phrases, letters, known = parse(texts, model)
     cost = phrases * model.phrase_bits[:, None]
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
     if not len(model.languages):
-        return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0, "known": 0.0})
+        return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0, "known": 0.0, "cost": 0.0})
     best, ordered = cost.argmin(axis=0), np.sort(cost, axis=0)
     score = 1 - ordered[0] / np.maximum(ordered[1], 1e-9) if len(cost) > 1 else np.ones(len(texts))
     return pd.DataFrame(
@@ -182,21 +196,23 @@ def predictions(texts: list[str], model: LanguageModel) -> pd.DataFrame:
             "lang_pred": names[np.where(letters > 0, best, len(model.languages))],
             "score": np.where(letters > 0, score, 0.0).clip(0, 1),
             "known": known / np.maximum(letters, 1),
+            "cost": (ordered[0] - SPARE_BITS).clip(0) / np.maximum(letters, 1),
         }
     )
 
 
 def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
-    """Struct of ``lang_pred``, ``score`` and ``known`` for each text.
+    """Struct of ``lang_pred``, ``score``, ``known`` and ``cost`` for each text.
 
     ``lang_pred`` is the likeliest learned language, ties going to the first
     by name, or ``und`` for texts that are null or have no letter. ``score``
     is how much cheaper it is than the next, from 0 to 1. ``known`` is the
-    share of letters that occur in any sample.
+    share of letters that occur in any sample. ``cost`` is how many bits a
+    letter the phrases of the likeliest language take, beyond ``SPARE_BITS``.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, known double")
+    @F.pandas_udf("lang_pred string, score double, known double, cost double")
     def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch.fillna("").tolist()
@@ -205,16 +221,37 @@ def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Colu
     return language(text.cast("string"))
 
 
+def cost_limits(labelled: DataFrame, key: str, model: LanguageModel, *, rows: int = 500, characters: int = 150, least: int = 20) -> dict[str, float]:
+    """The cost by language beyond which a text is in none of the learned ones.
+
+    It is a quarter above what 99 of 100 labelled texts cost at most. They are
+    read up to the ``characters`` in their middle, which a sample may hold.
+    Languages with under ``least`` texts long enough for that have no limit.
+    """
+    drawn = draw(labelled, F.xxhash64(F.lit(1), key), rows)
+    if drawn is None:
+        return {}
+    before = F.substring(F.col("text"), F.lit(1), middle_of("text", characters) - 1)
+    cost = language_of(before, model, labelled.sparkSession)["cost"]
+    costs = drawn.where(F.length("text") >= 4 * characters).select("lang", cost.alias("cost"))
+    found = costs.groupBy("lang").agg(F.percentile("cost", 0.99).alias("most"), F.count("*").alias("texts"))
+    return {r.lang: 1.25 * r.most for r in found.where(F.col("texts") >= least).collect()}
+
+
 def in_a_known_language(documents: DataFrame, least_known: float = 0.5) -> DataFrame:
     """The documents whose text is in one of the languages that their ``lang`` column teaches.
 
-    Rejected are texts without a letter and those of which under
-    ``least_known`` of the letters occur in any language's sample. If no row
-    has a language, nothing can be told and every text with a letter stays.
+    Rejected are texts without a letter, those of which under ``least_known``
+    of the letters occur in any language's sample, and those that cost clearly
+    more than labelled texts of the likeliest language. If no row has a
+    language, nothing can be told and every text with a letter stays.
     """
     model = fit(documents, "doc_id")
-    language = language_of(F.col("text"), model, documents.sparkSession)
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
+    limits = cost_limits(documents, "doc_id", model)
+    language = language_of(F.col("text"), model, documents.sparkSession)
     rows = documents.select(F.struct("*").alias("row"), language.alias("language"))
-    return rows.where((F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.known") >= least_known)).select("row.*")
+    limit = F.create_map(*[F.lit(x) for name in model.languages for x in (name, limits.get(name, float("inf")))])[F.col("language.lang_pred")]
+    known = (F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.known") >= least_known)
+    return rows.where(known & (F.col("language.cost") <= limit)).select("row.*")
