@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableflow.llm.storage import stored
-from tableflow.operators.joins import lookup_join
 
 FIELD = b"\0"  # a variable field; no word of a line can be this
 DIGIT = re.compile(rb"(?<!\S)[^\s\d]*\d\S*")
@@ -122,7 +121,8 @@ def recurring_lines(documents: DataFrame, *, leading: int = 3, agreement: float
     varied = distinct.groupBy("leaf").agg(F.min("first_id").alias("a"), F.max("last_id").alias("b"), F.count("*").alias("n")).where("a < b and n > 1")
     compared = stored(distinct.join(varied.select("leaf"), "leaf", "left_semi"), "compared-lines")
     wanted = compared.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list("at.line_no").alias("numbers"))
-    words = parse_words(lookup_join(texts, wanted, "doc_id").select("text", "numbers"), leading, least_words)
+    # They lie in a steady share of all documents, so both sides of this join grow alike.
+    words = parse_words(texts.join(wanted.hint("merge"), "doc_id").select("text", "numbers"), leading, least_words)
     known = compared.join(templates(stored(words.dropDuplicates(["leaf", "line"]), "line-words"), agreement), ["leaf", "line"])
     known = stored(known.select("leaf", "line", "template", "first_id", "last_id"), "line-templates")
     first = known.groupBy("leaf", "template").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id")).where("first_id < last_id")
