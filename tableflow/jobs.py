@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import catalog_analytics as analytics
 from .plans import catalog_queries as queries
-from .plans import charts, features, loading, monitoring, quality, sketches
+from .plans import charts, features, inference, loading, monitoring, quality, refresh, repair, sketches
 from .session import configure, read_source, run_dir
 from .sources import csv_files, landing, tables
 from .schema import SONG_SCHEMA
@@ -274,7 +274,28 @@ def late_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def infer_catalog_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loading.infer_catalog_schema(_lines(spark, source_dir))
+    return inference.infer_catalog_schema(_lines(spark, source_dir))
+
+
+def load_catalog_inferred(spark: SparkSession, source_dir: str, table: str = "inferred_catalog") -> DataFrame:
+    """Load the landed files with the types their values show; describe the stored table."""
+    folder = run_dir(spark, "inferred-load")
+    return inference.describe_inferred(inference.load_inferred(_lines(spark, source_dir), table, folder))
+
+
+def refresh_changes(spark: SparkSession, source_dir: str, table: str = "refreshed_catalog") -> DataFrame:
+    """Publish the folder's songs as the catalog, then refresh it from the landed files; the songs that changed."""
+    folder = run_dir(spark, "refresh")
+    _songs(spark, source_dir).write.parquet(f"{folder}/before")
+    tables.publish(spark, table, f"{folder}/before")
+    return refresh.refresh_catalog(spark, _lines(spark, source_dir), table, folder)
+
+
+def repair_quarantine(spark: SparkSession, source_dir: str, release: str = "validated_release") -> DataFrame:
+    """Load the landed files strictly, then move what can be repaired from the quarantine to the catalog."""
+    lines = _lines(spark, source_dir)
+    repair.load_release(lines, run_dir(spark, "validated-load"), release)
+    return repair.repair_quarantine(spark, lines, run_dir(spark, "repair"), release)
 
 
 def validate_drop_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 ``load_catalog`` is the full refresh: parse every record leniently, add row
 ids and replace the catalog table. ``load_catalog_validated`` applies the
 declared schema strictly and quarantines what does not fit. The file checks
-(headers, lateness, redeliveries, inferred types) read the same lines.
+(headers, lateness, redeliveries) read the same lines.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.joins import lookup_join
 from ..operators.relational import add_row_id
 from ..session import cut_lineage
-from ..schema import SONG_COLUMNS
+from ..schema import SONG_COLUMNS, SONG_SCHEMA
 from ..sources import export_files as ef
 from ..sources import tables
 
@@ -42,13 +43,17 @@ def load_catalog(lines: DataFrame, table: str, path: str, fmt: str = "parquet")
     and the stored table is returned with the number of rows written, which
     is counted during the write rather than by a second pass.
     """
-    rows = add_row_id(parsed_catalog(lines))
-    written = Observation("catalog_load")
-    observed = rows.observe(written, F.count(F.lit(1)).alias("n_rows"))
-    stored = tables.overwrite_table(observed, table, path, fmt)
-    n_rows = int(written.get["n_rows"])
+    n_rows = write_catalog(lines, path, fmt)
     log.info("catalog table %s replaced: %d rows", table, n_rows)
-    return stored, n_rows
+    return tables.point_table(lines.sparkSession, table, path, fmt), n_rows
+
+
+def write_catalog(lines: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Write every record of the landed lines with a unique ``id``; return how many there are."""
+    written = Observation("catalog_load")
+    rows = add_row_id(parsed_catalog(lines)).observe(written, F.count(F.lit(1)).alias("n_rows"))
+    rows.write.format(fmt).mode("overwrite").save(path)
+    return int(written.get["n_rows"])
 
 
 def validated_records(lines: DataFrame) -> DataFrame:
@@ -66,24 +71,34 @@ def load_catalog_validated(
     and the counts of valid and rejected records.
     """
     spark = lines.sparkSession
-    checked = validated_records(lines)
+    stats = write_validated(lines, f"{folder}/records")
+    schemas = validated_schemas(table, quarantine_table)
+    catalog = tables.point_table(spark, table, f"{folder}/records/rejected=false", schema=schemas[table])
+    quarantine = tables.point_table(spark, quarantine_table, f"{folder}/records/rejected=true", schema=schemas[quarantine_table])
+    log.info("catalog table %s: %d valid records; %d quarantined in %s",
+             table, stats["n_valid"], stats["n_rejected"], quarantine_table)
+    return catalog, quarantine, stats
+
+
+def validated_schemas(table: str, quarantine_table: str) -> dict[str, T.StructType]:
+    """Columns of the valid and the rejected records."""
+    place = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
+    rejected = [T.StructField("reason", T.StringType()), T.StructField("text", T.StringType())]
+    return {table: T.StructType([*place, *SONG_SCHEMA]), quarantine_table: T.StructType([*place, *rejected])}
+
+
+def write_validated(lines: DataFrame, path: str) -> dict[str, int]:
+    """Write every record once, parted by ``rejected``; return the counts of both parts."""
     counted = Observation("validated_load")
-    checked = checked.observe(
+    checked = validated_records(lines).observe(
         counted,
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
         F.count(F.col("reason")).alias("n_rejected"),
     )
     rejected = F.col("reason").isNotNull()
     parts = checked.drop("landed_at").withColumns({"text": F.when(rejected, F.col("text")), "rejected": rejected})
-    parts.write.mode("overwrite").partitionBy("rejected").parquet(f"{folder}/records")
-    valid_columns = checked.select("file_name", "line_no", *SONG_COLUMNS).schema
-    rejected_columns = checked.select("file_name", "line_no", "reason", "text").schema
-    catalog = tables.point_table(spark, table, f"{folder}/records/rejected=false", schema=valid_columns)
-    quarantine = tables.point_table(spark, quarantine_table, f"{folder}/records/rejected=true", schema=rejected_columns)
-    stats = {k: int(v) for k, v in counted.get.items()}
-    log.info("catalog table %s: %d valid records; %d quarantined in %s",
-             table, stats["n_valid"], stats["n_rejected"], quarantine_table)
-    return catalog, quarantine, stats
+    parts.write.mode("overwrite").partitionBy("rejected").parquet(path)
+    return {k: int(v) for k, v in counted.get.items()}
 
 
 def quarantine_records(lines: DataFrame) -> DataFrame:
@@ -235,56 +250,3 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
         .where(F.col("n_matched") == F.col("n_lines"))
         .select("file_name", "original_file_name", "n_lines")
     )
-
-
-def infer_catalog_schema(lines: DataFrame) -> DataFrame:
-    """Type of every header column from the text values of the headed files.
-
-    Each field is tagged with its column name and tested against
-    the int, bigint, double and boolean patterns; the per-column verdicts
-    are combined by a partial aggregation.
-    """
-    records, marked = records_of(lines)
-    joined = ef.with_headers(records, marked)
-    headed = joined.where(
-        F.coalesce(ef.has_all(F.col("header"), SONG_COLUMNS), F.lit(False)) & (F.col("record_line") != 1)
-    )
-    fields = headed.select(
-        "header", F.posexplode(ef.split_fields(F.col("text"))).alias("pos", "value")
-    ).where((F.col("pos") < F.size("header")) & (F.col("value") != ""))
-    headed_names = (
-        marked.where("line_no = 1")
-        .select(ef.header_names(F.col("first_line")).alias("h"))
-        .where(ef.has_all(F.col("h"), SONG_COLUMNS))
-        .select(F.explode("h").alias("column_name"))
-        .distinct()
-    )
-    v = F.col("value")
-    is_integer = v.rlike(ef._INT)
-    is_int = is_integer & v.try_cast("int").isNotNull()
-    is_bigint = is_integer & v.try_cast("bigint").isNotNull()
-    is_double = v.rlike(ef._DOUBLE)
-    is_bool = F.lower(v).isin("true", "false")
-    tested = fields.select(
-        F.element_at("header", F.col("pos") + 1).alias("column_name"),
-        is_int.alias("i"),
-        is_bigint.alias("b"),
-        is_double.alias("d"),
-        is_bool.alias("t"),
-    )
-    verdicts = tested.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bool_and("i").alias("all_int"),
-        F.bool_and("b").alias("all_bigint"),
-        F.bool_and("d").alias("all_double"),
-        F.bool_and("t").alias("all_bool"),
-    )
-    kind = (
-        F.when(F.col("n").isNull(), F.lit("string"))
-        .when(F.col("all_int"), F.lit("int"))
-        .when(F.col("all_bigint"), F.lit("bigint"))
-        .when(F.col("all_double"), F.lit("double"))
-        .when(F.col("all_bool"), F.lit("boolean"))
-        .otherwise(F.lit("string"))
-    )
-    return headed_names.join(verdicts, "column_name", "left").select("column_name", kind.alias("data_type"))
