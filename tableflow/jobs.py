@@ -11,10 +11,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import catalog_analytics as analytics
 from .plans import catalog_queries as queries
-from .plans import charts, features, inference, loading, monitoring, quality, refresh, repair, sketches
+from .plans import charts, features, inference, loading, monitoring, popularity, quality, refresh, repair, sketches, sound
 from .session import configure, read_source, run_dir
 from .sources import csv_files, landing, tables
 from .schema import SONG_SCHEMA
@@ -203,6 +204,37 @@ def export_feature_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.export_feature_arrays(_songs(spark, source_dir), f"{folder}/model", f"{folder}/arrays")
 
 
+def extend_genre_vocabulary(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Add the genres of the received rows to a published vocabulary, or to one fitted and published for this run."""
+    if vocabulary is None:
+        vocabulary = _table_name("genre_vocabulary")
+        index_genres(spark, source_dir, vocabulary)
+    path = f"{run_dir(spark, 'extended-vocabulary')}/model"
+    received = read_source(spark, source_dir, "incoming_songs")
+    labels = features.extend_vocabulary(spark, tables.published(spark, vocabulary), received, "genre", path)
+    tables.publish(spark, vocabulary, path)
+    return labels.select(F.col("label").alias("genre"), F.col("idx").alias("genre_index"), "is_new", "n_received")
+
+
+# Models on the features.
+
+
+def predict_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit and save a popularity model on the catalog; score the received rows with it."""
+    model = popularity.fit_popularity(_songs(spark, source_dir), f"{run_dir(spark, 'popularity-model')}/model")
+    return model.predict(read_source(spark, source_dir, "incoming_songs"), "artist", "song", "received_at", "popularity")
+
+
+def sound_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight kinds of sound."""
+    return sound.sound_clusters(_songs(spark, source_dir), f"{run_dir(spark, 'sound-clusters')}/points", k=8)
+
+
+def similar_songs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each received song the ten catalog songs that sound most like it."""
+    return sound.similar_songs(_songs(spark, source_dir), read_source(spark, source_dir, "incoming_songs"), run_dir(spark, "similar-songs"), k=10)
+
+
 # Quality.
 
 

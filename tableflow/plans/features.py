@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import encoding as enc
+from ..operators.joins import lookup_join
 from ..operators.relational import drop_columns, fill_missing, scale_column
-from ..session import spread
+from ..session import cut_lineage, spread
 
 
 @dataclass
@@ -73,6 +74,32 @@ def load_vocabulary(
     return FittedVocabulary(path, list(columns), enc.vocabulary_sizes(labels, columns), list(one_hot or []))
 
 
+def extend_vocabulary(spark: SparkSession, path: str, received: DataFrame, column: str, new_path: str) -> DataFrame:
+    """Add the labels first seen in ``received`` rows to a saved vocabulary.
+
+    The vocabulary at ``path`` isn't fitted again: its labels keep their
+    indices, and new ones follow, most frequent first, ties by code point. The
+    whole is saved at ``new_path``, with a one-hot encoder for its new width,
+    for jobs to load in place of the old one. Vectors encoded earlier stay
+    right; what was unknown then had the index of that time's width.
+    Returns ``(label, idx, is_new, n_received)`` for every label.
+    """
+    saved = spark.read.parquet(f"{path}/labels")
+    of_column = saved.where(F.col("column") == column)
+    width = enc.vocabulary_sizes(of_column, [column])[column]
+    counts = cut_lineage(enc.label_counts(received, [column]))
+    unseen = lookup_join(counts, of_column.select("label"), "label", "left_anti").select("column", "label", "n")
+    added = enc.rank_labels(unseen).withColumn("idx", F.col("idx") + width)
+    saved.unionByName(added).write.parquet(f"{new_path}/labels")
+    fit = load_vocabulary(spark, new_path, [column])
+    indexed = enc.index_with(received.limit(0), fit.labels(spark), fit.widths, [column])
+    enc.one_hot_encoder(indexed, [column]).write().save(f"{new_path}/one_hot")
+    labels = fit.labels(spark).where(F.col("column") == column).select("label", "idx")
+    return labels.join(counts.select("label", F.col("n").alias("n_received")), "label", "left").select(
+        "label", "idx", (F.col("idx") >= width).alias("is_new"), F.coalesce("n_received", F.lit(0)).alias("n_received")
+    )
+
+
 def index_genres(songs: DataFrame, path: str) -> DataFrame:
     """Fit and save the genre vocabulary; one row per label with its count and rank."""
     _, labels = fit_vocabulary(songs, ["genre"], path, one_hot=["genre"])
