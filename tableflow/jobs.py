@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .plans import catalog_analytics as analytics
 from .plans import catalog_queries as queries
-from .plans import charts, features, inference, loading, monitoring, popularity, quality, refresh, repair, sketches, sound
+from .plans import charts, features, inference, loading, monitoring, popularity, quality, refresh, repair, sketches, sound, spelling
 from .session import configure, read_source, run_dir
 from .sources import csv_files, landing, tables
 from .schema import SONG_SCHEMA
@@ -260,6 +260,10 @@ def artist_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.artist_name_variants(_songs(spark, source_dir))
 
 
+def artist_spelling_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spelling.suggest_artists(_songs(spark, source_dir), read_source(spark, source_dir, "incoming_songs"))
+
+
 def upsert_incoming_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the catalog, merge the received rows into it and return the new table."""
     folder = run_dir(spark, "upsert")
