@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .plans import catalog_analytics as analytics
 from .plans import catalog_queries as queries
-from .plans import charts, features, inference, loading, monitoring, popularity, quality, refresh, repair, sketches, sound, spelling
+from .plans import buckets, charts, features, inference, loading, monitoring, popularity, quality, refresh, repair, sketches, sound, spelling
 from .session import configure, read_source, run_dir
 from .sources import csv_files, landing, tables
 from .schema import SONG_SCHEMA
@@ -265,12 +265,11 @@ def artist_spelling_suggestions(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def upsert_incoming_songs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the catalog, merge the received rows into it and return the new table."""
+    """Store the catalog in buckets, merge the received rows into those they touch and return the new table."""
     folder = run_dir(spark, "upsert")
     name = _table_name("catalog")
-    catalog = tables.overwrite_table(_songs(spark, source_dir), name, f"{folder}/v0")
-    merged = quality.upsert_songs(catalog, read_source(spark, source_dir, "incoming_songs"))
-    return tables.overwrite_table(merged, name, f"{folder}/v1")
+    buckets.store_catalog(_songs(spark, source_dir), f"{folder}/v0", name)
+    return buckets.merge_received(spark, read_source(spark, source_dir, "incoming_songs"), f"{folder}/v1", name)
 
 
 # Loading and file checks.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import normalized_key
 from ..operators.joins import lookup_join
+from ..session import deal
 
 EDITS = 2
 LONG = 64  # characters from which on a name is compared by its parts
@@ -64,7 +65,7 @@ def traced(names: DataFrame, column: str, traces) -> DataFrame:
             hashes, held = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(held, pa.string())], names=["trace", column])
 
-    return names.select(column).mapInArrow(emit, f"trace long, {column} string")
+    return deal(names.select(column)).mapInArrow(emit, f"trace long, {column} string")
 
 
 def suggest_artists(songs: DataFrame, received: DataFrame) -> DataFrame:

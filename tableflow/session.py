@@ -78,6 +78,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def deal(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over as many partitions as shuffles have, by ``keys`` if any.
+
+    Adaptive execution merges partitions of few bytes unless their number was
+    asked for. Where each row stands for much work, few tasks would be left.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the copy.
 
