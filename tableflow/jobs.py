@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .plans import catalog_analytics as analytics
 from .plans import catalog_queries as queries
-from .plans import buckets, charts, features, inference, loading, monitoring, popularity, quality, refresh, repair, sketches, sound, spelling
+from .plans import artists, buckets, charts, features, imputation, inference, loading, monitoring, popularity, quality, refresh, repair, sketches, sound, spelling, versions
 from .session import configure, read_source, run_dir
 from .sources import csv_files, landing, tables
 from .schema import SONG_SCHEMA
@@ -235,6 +235,17 @@ def similar_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     return sound.similar_songs(_songs(spark, source_dir), read_source(spark, source_dir, "incoming_songs"), run_dir(spark, "similar-songs"), k=10)
 
 
+def impute_missing_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the catalog with missing numbers filled from each artist's songs, for the feature step."""
+    filled = imputation.fill_with_medians(_songs(spark, source_dir))
+    return tables.overwrite_table(filled, _table_name("filled_catalog"), f"{run_dir(spark, 'impute')}/catalog")
+
+
+def artist_circles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artists connected through guest appearances."""
+    return artists.artist_circles(_songs(spark, source_dir))
+
+
 # Quality.
 
 
@@ -326,6 +337,16 @@ def refresh_changes(spark: SparkSession, source_dir: str, table: str = "refreshe
     return refresh.refresh_catalog(spark, _lines(spark, source_dir), table, folder)
 
 
+def catalog_versions(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Keep the last five versions that the refresh log published; describe them.
+
+    With the name of a ``table`` that has versions, only newer ones are added.
+    """
+    kept = versions.CatalogVersions(spark, table or _table_name("catalog"), keep=5)
+    kept.follow(_lines(spark, source_dir), read_source(spark, source_dir, "catalog_refreshes"))
+    return kept.describe()
+
+
 def repair_quarantine(spark: SparkSession, source_dir: str, release: str = "validated_release") -> DataFrame:
     """Load the landed files strictly, then move what can be repaired from the quarantine to the catalog."""
     lines = _lines(spark, source_dir)
@@ -373,3 +394,9 @@ def genre_vocabulary_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 def staging_retries(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
     return monitoring.staging_retries(read_source(spark, source_dir, "staging_status"))
+
+
+def trace_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ("fetch_manifest", "staging_status", "song_lines", "catalog_refreshes")
+    configure(spark)
+    return monitoring.trace_exports(*[read_source(spark, source_dir, name) for name in names])

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .catalog_analytics import with_tags
-from .loading import file_facts
+from .loading import file_facts, validated_records
 
 
 def _utc_date(at: str) -> Column:
@@ -56,3 +56,38 @@ def staging_retries(status: DataFrame) -> DataFrame:
         .groupBy("request_id")
         .agg(F.count(F.when(counted, 1)).alias("n_failed"), F.max("first_ok.attempted_at").alias("succeeded_at"))
     )
+
+
+def first_refresh_after(files: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """Add ``published_at`` to files: when the first refresh that started after ``landed_at`` replaced the catalog.
+
+    Runs overtake each other, so the earliest replacement of all later runs
+    counts. Files are lined up with the runs of their own day; what the days
+    after it give is one value a day.
+    """
+    replaced = refreshes.where("replaced_at is not null").select(F.lit(None).cast("string").alias("file_name"), F.col("started_at").alias("at"), "replaced_at")
+    both = replaced.unionByName(files.select("file_name", F.col("landed_at").alias("at"), F.lit(None).cast("timestamp").alias("replaced_at")))
+    dated = both.select("*", _utc_date("at").alias("day"), F.unix_micros("at").alias("micros"))
+    later_days = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("day").agg(F.min("replaced_at").alias("first")).select("day", F.min("first").over(later_days).alias("later"))
+    later_that_day = Window.partitionBy("day").orderBy(F.desc("micros")).rangeBetween(Window.unboundedPreceding, -1)
+    lined_up = dated.withColumn("same_day", F.min("replaced_at").over(later_that_day)).where("file_name is not null")
+    return lined_up.join(days, "day").select("file_name", F.col("at").alias("landed_at"), F.least("same_day", "later").alias("published_at"))
+
+
+def trace_exports(manifest: DataFrame, attempts: DataFrame, lines: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """Per export file: first requested, first staged, landed, its valid records and first published.
+
+    Steps that a file has not reached are null. Each stands by itself, as
+    files also land without a request or a successful attempt.
+    """
+    staged = attempts.where("status = 'ok'").groupBy("request_id").agg(F.min("attempted_at").alias("staged_at"))
+    requested = (
+        manifest.join(staged, "request_id", "left")
+        .groupBy("file_name")
+        .agg(F.min("requested_at").alias("requested_at"), F.min("staged_at").alias("staged_at"))
+    )
+    landed = first_refresh_after(lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")), refreshes)
+    valid = validated_records(lines).where("reason is null").groupBy("file_name").agg(F.count("*").alias("n_valid"))
+    found = landed.join(valid, "file_name", "left").fillna(0, "n_valid")
+    return requested.join(found, "file_name", "full").select("file_name", "requested_at", "staged_at", "landed_at", "n_valid", "published_at")

@@ -100,6 +100,12 @@ def released(spark: SparkSession, name: str) -> dict[str, list[str]]:
     return _newest_release(spark, name)["tables"]
 
 
+def releases(spark: SparkSession, name: str) -> list[dict[str, list[str]]]:
+    """The folders of each table in every release so far; one record for each."""
+    records = spark.read.schema(_RELEASE).parquet(f"{_versions(spark, name)}/*")
+    return [record["tables"] for record in records.select("tables").collect()]
+
+
 def _newest_release(spark: SparkSession, name: str):
     records = spark.read.schema(_RELEASE).parquet(f"{_versions(spark, name)}/*")
     return records.orderBy(F.desc("published_at")).first()
