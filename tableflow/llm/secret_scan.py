@@ -27,6 +27,8 @@ LEAST_ASSIGNED = 6
 FIRST, SPAN = ord("+"), ord("z") - ord("+") + 1
 SYMBOLS = 66
 
+CHUNK = 100
+NO_CHUNKS = "cast(array() as array<struct<at:int,parts:array<struct<gap:string,match:string,value:string>>>>)"
 NO_SPANS = "cast(array() as array<struct<start:int,place:int,kind:string,end:int,value:string>>)"
 
 
@@ -34,7 +36,8 @@ def found(text: Column, kind: str) -> Column:
     """The leftmost non-overlapping matches of a kind, with positions in code points.
 
     Splitting by the pattern gives the stretches between the matches; adding
-    up both lengths gives each match's start and end.
+    up both lengths gives each match's start and end. Sums are made for chunks
+    of matches first, since an array that grows by one is copied each time.
     """
     pattern = F.lit(PATTERNS[kind])
     value = F.regexp_extract_all(text, pattern, F.lit(2 if kind == "assign" else 0))
@@ -43,18 +46,31 @@ def found(text: Column, kind: str) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
         value.alias("value"),
     )
+    size = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))
 
-    def step(state: Column, part: Column) -> Column:
+    def place_chunk(state: Column, chunk: Column) -> Column:
+        length = F.aggregate(chunk, F.lit(0), lambda total, part: total + size(part))
+        placed = F.array(F.struct(state["at"].alias("at"), chunk.alias("parts")))
+        return F.struct((state["at"] + length).alias("at"), F.concat(state["chunks"], placed).alias("chunks"))
+
+    def place_match(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
+        end = state["at"] + size(part)
         span = F.struct(
             start.alias("start"), F.lit(KINDS.index(kind)).alias("place"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value")
         )
         kept = F.length(part["value"]) >= (LEAST_ASSIGNED if kind == "assign" else 1)
         return F.struct(end.alias("at"), F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.expr(NO_SPANS).alias("spans"))
-    return F.when(text.rlike(PATTERNS[kind]), F.aggregate(parts, start, step, lambda s: s["spans"])).otherwise(F.expr(NO_SPANS))
+    def spans(parts: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(CHUNK)), lambda first: F.slice(parts, first, F.lit(CHUNK)))
+        start = F.struct(F.lit(0).alias("at"), F.expr(NO_CHUNKS).alias("chunks"))
+        empty = F.expr(NO_SPANS)
+        placed = F.aggregate(chunks, start, place_chunk, lambda state: state["chunks"])
+        return F.flatten(F.transform(placed, lambda c: F.aggregate(c["parts"], F.struct(c["at"].alias("at"), empty.alias("spans")), place_match, lambda s: s["spans"])))
+
+    # The array of one element names the parts, so that they are found once and not for every chunk.
+    return F.when(text.rlike(PATTERNS[kind]), F.flatten(F.transform(F.array(parts), spans))).otherwise(F.expr(NO_SPANS))
 
 
 def base_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -127,8 +143,12 @@ def labelled_strings(documents: DataFrame, spans: DataFrame, ordinary_rows: int
 
 
 def scan(spans: DataFrame, model: RandomStringModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``spans`` to ``base``: the candidates that are random by more than ``threshold`` for each character."""
-    random = F.filter("candidates", lambda c: model.score(c["value"]) > threshold)
+    """Add ``spans`` to ``base``: the candidates that are random by more than ``threshold`` for each character.
+
+    Candidates that are an access key or a hex run as a whole are in ``base`` already.
+    """
+    known = f"^({PATTERNS['access']}|{PATTERNS['hex']})$"
+    random = F.filter("candidates", lambda c: ~c["value"].rlike(known) & (model.score(c["value"]) > threshold))
     return spans.withColumn("spans", F.array_sort(F.concat("base", random))).drop("candidates")
 
 

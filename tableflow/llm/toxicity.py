@@ -1,119 +1,168 @@
 """Toxicity by class-conditional language models.
 
-One Kneser-Ney model of characters is learned from toxic texts and one from
-ordinary texts. Both back off to continuation counts of the whole corpus, so
-what is rare in either class says little about the class. A text's score
-compares the two likelihoods, normalised by its length.
+One Kneser-Ney model of the letters in words is learned from toxic texts and
+one from ordinary texts. Both back off to continuation counts of the whole
+corpus, so what is rare in either class says little about the class. A text's
+score compares the two likelihoods, normalised by its number of words.
 """
 
 from __future__ import annotations
 
-import functools
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from math import exp, log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BITS, ORDER = 5, 4
-SYMBOLS, GRAMS = 1 << BITS, 1 << BITS * ORDER
-DISCOUNT = 0.75
-# A toxic text is ordinary but for some expressions; this share of it follows the toxic model.
-TOXIC_SHARE = 0.2
-
+from tableflow.llm.storage import stored
 
-@functools.lru_cache(maxsize=1)
-def symbols() -> np.ndarray:
-    """Code point to symbol: 1 to 26 for a to z, 27 to 31 for other letters, 0 for the rest."""
-    table = np.zeros(0x110000, np.uint8)
-    for i in range(0x110000):
-        if (c := chr(i)).isalpha():
-            low = ord(c.lower()[0])
-            table[i] = low - 96 if 97 <= low <= 122 else 27 + low % 5
-    return table
+ORDER = 5
+DISCOUNT = 0.75
+# A toxic text is ordinary but for some expressions; this share of its words follows the toxic model.
+TOXIC_SHARE = 0.003
+# Scripts without spaces have long runs of letters; they are read in pieces.
+WORD = re.compile(r"[^\W\d_]{1,24}")
+MOST_WORDS = 200_000
 
 
-def grams(text: str | None) -> np.ndarray:
-    """The text's runs of ``ORDER`` symbols as numbers; other characters count as one space between words."""
-    codes = symbols()[np.frombuffer(f"  {text or ''} ".encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.int32)
-    codes = np.r_[0, 0, codes[(codes > 0) | np.r_[False, codes[:-1] > 0]]]
-    size = max(0, len(codes) - ORDER + 1)
-    return functools.reduce(lambda runs, i: runs << BITS | codes[i : i + size], range(ORDER), np.zeros(size, np.int32))
+def runs(word: str) -> list[str]:
+    """Each letter of a word, and its end, after up to ``ORDER - 1`` characters; a space marks both ends."""
+    padded = f" {word} "
+    return [padded[max(0, end - ORDER) : end] for end in range(2, len(padded) + 1)]
 
 
-@dataclass(frozen=True)
+@dataclass
 class ToxicityModel:
-    """Log-ratio of each run of symbols, and the normalised ratio at which either label is as likely."""
+    """Log-ratios of runs of letters and of contexts, and the normalised ratio at which either label is as likely."""
 
-    ratios: np.ndarray
+    seen: dict[str, float]
+    unseen: dict[str, float]
     middle: float = 0.0
-    width: float = 1.0
-
-    def normalised(self, text: str | None) -> float:
-        runs = grams(text)
-        return float(self.ratios[runs].mean()) if len(runs) else 0.0
-
-
-def shared_backoff(counts: np.ndarray) -> np.ndarray:
-    """Kneser-Ney distribution of a symbol after ``ORDER - 2`` others, from what precedes each run."""
-    continuations = [counts]
-    for _ in range(ORDER - 1):
-        continuations.append((continuations[-1] > 0).reshape(SYMBOLS, -1).sum(axis=0))
-    lower = np.full(SYMBOLS, 1 / SYMBOLS)
-    for seen in reversed(continuations[1:]):
-        lower = smoothed(seen, lower)
-    return lower
-
-
-def smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Discounted counts after each context; what is taken off follows the lower order."""
-    counts = counts.reshape(-1, SYMBOLS).astype(np.float64)
-    lower = np.resize(lower, counts.shape)
-    total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-    seen = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * lower) / np.maximum(total, 1)
-    return np.where(total > 0, seen, lower).ravel()
-
+    width: float = 0.001
+    words: dict[str, float] = field(default_factory=dict)
 
-def log_ratios(ordinary: np.ndarray, toxic: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """How much likelier each run makes a toxic text, from the runs of both classes and of unlabelled texts."""
-    lower = shared_backoff(ordinary + toxic + others)
-    ratio = smoothed(toxic, lower) / smoothed(ordinary, lower)
-    return np.log(1 - TOXIC_SHARE + TOXIC_SHARE * ratio).astype(np.float32)
+    def word_ratio(self, word: str) -> float:
+        """How much likelier a word makes a toxic text, as a logarithm."""
+        ratio = sum(self.seen[run] if run in self.seen else self.unseen.get(run[:-1], 0.0) for run in runs(word))
+        return log(1 - TOXIC_SHARE + TOXIC_SHARE * exp(min(ratio, 50.0)))
 
-
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``(label, gram, n)`` over all of ``(text, label)`` with labels 0, 1 and 2; at most 2^20 grams for each."""
+    def normalised(self, text: str | None) -> float:
+        """The mean over all words; 0 without any."""
+        total = size = 0
+        for word in WORD.findall((text or "").lower()):
+            ratio = self.words.get(word)
+            if ratio is None:
+                if len(self.words) >= MOST_WORDS:
+                    self.words.clear()
+                ratio = self.words[word] = self.word_ratio(word)
+            total, size = total + ratio, size + 1
+        return total / size if size else 0.0
+
+
+def count_runs(texts: DataFrame) -> DataFrame:
+    """Every run of the corpus ``(text, label, held)``, with the number of ordinary and toxic texts that have its words.
+
+    ``held_ordinary`` and ``held_toxic`` are those numbers in texts held back;
+    texts without a label count for neither. A word counts once for each text,
+    so that one text which repeats itself doesn't make its words typical.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((3, GRAMS), np.int64)
+        words = defaultdict(Counter)
         for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                np.add.at(totals[label], grams(text.as_py()), 1)
-        label, gram = np.nonzero(totals)
-        yield pa.RecordBatch.from_pydict({"label": label.astype(np.int32), "gram": gram.astype(np.int32), "n": totals[label, gram]})
-
-    return texts.select("text", "label").mapInArrow(count, "label int, gram int, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
-
-
-def calibrated(ratios: np.ndarray, held: DataFrame) -> ToxicityModel:
+            for text, kind in zip(batch.column(0), batch.column(1).to_pylist()):
+                words[kind].update(set(WORD.findall(text.as_py().lower())))
+                if len(words[kind]) > MOST_WORDS:
+                    yield counted(kind, words.pop(kind))
+        for kind, found in words.items():
+            yield counted(kind, found)
+
+    def counted(kind: str, words: Counter) -> pa.RecordBatch:
+        total = Counter()
+        for word, n in words.items():
+            for run in runs(word):
+                total[run] += n
+        columns = {"run": pa.array(total, pa.string()), "kind": pa.array([kind] * len(total), pa.string()), "n": pa.array(total.values(), pa.int64())}
+        return pa.RecordBatch.from_pydict(columns)
+
+    name = F.when(F.col("label") == 1, "toxic").when(F.col("label") == 0, "ordinary")
+    kind = F.when(name.isNull(), "none").otherwise(F.concat(F.when(F.col("held"), "held_").otherwise(""), name))
+    found = texts.select("text", kind.alias("kind")).mapInArrow(count, "run string, kind string, n long")
+    return found.groupBy("run").agg(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k) for k in ("ordinary", "toxic", "held_ordinary", "held_toxic")])
+
+
+def shared_backoff(corpus: DataFrame) -> DataFrame:
+    """``(run, p)``: the Kneser-Ney probability of a run's last letter after the others.
+
+    Runs count by how many different characters precede them in ``corpus``. There is
+    one row for each run that something precedes, up to ``ORDER - 1`` letters long.
+    """
+    tail, context = F.expr("substring(run, 2)"), F.expr("left(run, length(run) - 1)")
+    longest, levels = corpus.select("run"), []
+    for length in range(ORDER, 1, -1):
+        known = longest.where(F.length("run") == length)
+        if levels:
+            known = known.unionByName(levels[-1].select("run")).distinct()
+        levels.append(known.groupBy(tail.alias("run")).agg(F.count("*").alias("n")))
+    own = Window.partitionBy("context")
+    probable = None
+    for level in reversed(levels):
+        sums = level.withColumn("context", context).select(
+            "run", "n", F.sum("n").over(own).alias("total"), F.count("*").over(own).alias("kinds")
+        )
+        if probable is None:
+            lower = sums.withColumn("lower", 1 / F.col("kinds"))
+        else:
+            lower = sums.withColumn("tail", tail).join(probable.select(F.col("run").alias("tail"), F.col("p").alias("lower")), "tail")
+        level_p = lower.select("run", smoothed("n", "total", "kinds", F.col("lower")).alias("p"))
+        probable = stored(level_p, "toxicity-backoff")
+        found = probable if level is levels[-1] else found.unionByName(probable)
+    return found
+
+
+def smoothed(n: str, total: str, kinds: str, lower: Column) -> Column:
+    """Discounted counts after a context; what is taken off follows the lower order, and so does all after an unseen context."""
+    return F.when(F.col(total) > 0, (F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(kinds) * lower) / F.col(total)).otherwise(lower)
+
+
+def log_ratios(counts: DataFrame, backoff: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(run, ratio)`` for runs with ``ordinary`` or ``toxic`` texts, and ``(context, ratio)`` for all others after their contexts.
+
+    The shared backoff cancels out in runs that neither class has. So what is
+    needed to score grows with the labelled texts only, while the backoff is
+    counted over all.
+    """
+    own = Window.partitionBy("context")
+    labelled = counts.where("ordinary + toxic > 0").withColumn("context", F.expr("left(run, length(run) - 1)"))
+    for kind in ("ordinary", "toxic"):
+        labelled = labelled.withColumns({f"{kind}_total": F.sum(kind).over(own), f"{kind}_kinds": F.count(F.when(F.col(kind) > 0, 1)).over(own)})
+    both = labelled.withColumn("tail", F.expr("substring(run, 2)")).join(backoff.select(F.col("run").alias("tail"), "p"), "tail")
+    toxic, ordinary = (smoothed(kind, f"{kind}_total", f"{kind}_kinds", F.col("p")) for kind in ("toxic", "ordinary"))
+    rest = lambda kind: F.when(F.col(f"{kind}_total") > 0, DISCOUNT * F.col(f"{kind}_kinds") / F.col(f"{kind}_total")).otherwise(1.0)
+    contexts = labelled.groupBy("context").agg(*[F.first(f"{kind}_{part}").alias(f"{kind}_{part}") for kind in ("toxic", "ordinary") for part in ("total", "kinds")])
+    return both.select("run", F.log(toxic / ordinary).alias("ratio")), contexts.select("context", F.log(rest("toxic") / rest("ordinary")).alias("ratio"))
+
+
+def calibrated(model: ToxicityModel, held: DataFrame) -> ToxicityModel:
     """Put the middle of the score where the labels of ``held`` are told apart best, by F1.
 
-    The driver gets one row for each label and thousandth of the ratio.
+    The driver gets one row for each label and ratio, rounded, of the held labels.
     """
-    model = ToxicityModel(ratios)
     ratio = normalised_ratio(F.col("text"), model, held.sparkSession)
-    counts = held.select("label", F.round(ratio, 3).alias("ratio")).groupBy("label", "ratio").count().toPandas()
+    counts = held.select("label", F.round(ratio, 5).alias("ratio")).groupBy("label", "ratio").count().toPandas()
     table = counts.pivot_table(index="ratio", columns="label", values="count", aggfunc="sum", fill_value=0).sort_index(ascending=False)
     if table.shape[1] < 2:
-        return ToxicityModel(ratios, 0.05, 0.01)
+        return replace(model, middle=0.005, words={})
     hits, false = table[1].cumsum().to_numpy(), table[0].cumsum().to_numpy()
     best = int(np.argmax(2 * hits / (hits + false + hits[-1])))
     values = table.index.to_numpy()
-    middle = (values[best] + values[min(best + 1, len(values) - 1)]) / 2
-    return ToxicityModel(ratios, float(middle), 0.01)
+    return replace(model, middle=float(values[best] + values[min(best + 1, len(values) - 1)]) / 2, words={})
 
 
 def normalised_ratio(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
@@ -133,9 +182,9 @@ def fit(documents: DataFrame, labels: DataFrame, *, rows: int = 40_000) -> Toxic
 
     About ``rows`` labels at most are used, drawn by a hash of ``doc_id``, so
     that they fit in a broadcast and no text moves. A quarter of them sets the
-    middle of the score. The others give the counts of both classes, and all
-    remaining texts count for what the classes share. Other labels and null
-    texts teach nothing. Without both labels the score stays near 0.
+    middle of the score for models of the others; then both models learn from
+    all of them. All texts count for what the classes share. Other labels and null texts teach
+    nothing. Without both labels the score stays near 0.
     """
     labels = labels.where("doc_id is not null and label in (0, 1)")
     share = min(1.0, rows / max(1, labels.count()))
@@ -144,10 +193,17 @@ def fit(documents: DataFrame, labels: DataFrame, *, rows: int = 40_000) -> Toxic
         labels.where(place < share * 1_000_000).select("doc_id", F.col("label").cast("int").alias("label"), (F.xxhash64(F.lit(1), "doc_id") % 4 == 0).alias("held"))
     )
     texts = documents.where("text is not null").select("doc_id", "text")
-    marked = texts.join(drawn, "doc_id", "left").select("text", F.when(~F.col("held"), F.col("label")).otherwise(2).alias("label"))
-    counts, found = np.zeros((3, GRAMS)), count_grams(marked).toPandas()
-    counts[found["label"], found["gram"]] = found["n"]
-    return calibrated(log_ratios(*counts), texts.join(drawn.where("held"), "doc_id"))
+    counts = stored(count_runs(texts.join(drawn, "doc_id", "left").select("text", "label", "held")), "toxicity-runs")
+    backoff = stored(shared_backoff(counts), "toxicity-backoff")
+    model = calibrated(ToxicityModel(*_tables(counts, backoff)), texts.join(drawn.where("held"), "doc_id"))
+    every = counts.select("run", *[(F.col(kind) + F.col(f"held_{kind}")).alias(kind) for kind in ("ordinary", "toxic")])
+    seen, unseen = _tables(every, backoff)
+    return replace(model, seen=seen, unseen=unseen)
+
+
+def _tables(counts: DataFrame, backoff: DataFrame) -> list[dict[str, float]]:
+    """The log-ratios on the driver: one number for each run and context of the drawn labels' texts."""
+    return [dict(zip(*[found[c] for c in found])) for found in (df.toPandas() for df in log_ratios(counts, backoff))]
 
 
 def toxicity_of(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
