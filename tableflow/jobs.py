@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .plans import catalog_analytics as analytics
 from .plans import catalog_queries as queries
-from .plans import artists, buckets, charts, features, imputation, inference, loading, monitoring, popularity, quality, refresh, repair, sketches, sound, spelling, versions
+from .plans import artists, backtest, buckets, charts, features, history, imputation, inference, loading, monitoring, popularity, quality, refresh, repair, sketches, sound, spelling, versions
 from .session import configure, read_source, run_dir
 from .sources import csv_files, landing, tables
 from .schema import SONG_SCHEMA
@@ -225,6 +225,11 @@ def predict_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.predict(read_source(spark, source_dir, "incoming_songs"), "artist", "song", "received_at", "popularity")
 
 
+def backtest_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score each release year by a model of the years before it."""
+    return backtest.backtest_popularity(_songs(spark, source_dir), run_dir(spark, "backtest"))
+
+
 def sound_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Eight kinds of sound."""
     return sound.sound_clusters(_songs(spark, source_dir), f"{run_dir(spark, 'sound-clusters')}/points", k=8)
@@ -347,6 +352,15 @@ def catalog_versions(spark: SparkSession, source_dir: str, table: str | None = N
     return kept.describe()
 
 
+def popularity_history(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Every song's popularity over time, from all landed files.
+
+    With the name of a ``table`` that holds a history, only newer files are taken in.
+    """
+    stored = history.extend_history(_lines(spark, source_dir), table or _table_name("popularity_history"))
+    return stored.select("artist_key", "title_key", "popularity", "valid_from", "valid_to")
+
+
 def repair_quarantine(spark: SparkSession, source_dir: str, release: str = "validated_release") -> DataFrame:
     """Load the landed files strictly, then move what can be repaired from the quarantine to the catalog."""
     lines = _lines(spark, source_dir)

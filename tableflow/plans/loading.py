@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,16 +132,18 @@ def _utc_date(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def drop_date(file_name: Column) -> Column:
+    """The date in a file's folder name; null without a valid one."""
+    return F.try_to_date(F.regexp_extract(file_name, r"drop_date=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+
+
 def file_facts(lines: DataFrame) -> DataFrame:
     """Per file: drop date from its folder name, landing time, days late, lines."""
-    drop = F.try_to_date(
-        F.regexp_extract(F.col("file_name"), r"drop_date=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd"
-    )
     per_file = lines.groupBy("file_name").agg(
         F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("n_lines")
     )
     return per_file.select(
-        "file_name", drop.alias("drop_date"), "landed_at", "n_lines"
+        "file_name", drop_date(F.col("file_name")).alias("drop_date"), "landed_at", "n_lines"
     ).withColumn("days_late", F.date_diff(_utc_date(F.col("landed_at")), F.col("drop_date")).cast("int"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,12 +90,7 @@ class CatalogVersions:
         tables.release(self.spark, self.name, parts, {table: self.spark.read.parquet(paths[0]).schema for table, paths in parts.items()})
 
     def _released(self) -> dict[str, list[str]]:
-        try:
-            return tables.released(self.spark, self.name)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return {}
+        return tables.released_if_any(self.spark, self.name)
 
     def _remove_unused(self, used: set[str]) -> None:
         for folder in self._made - used:

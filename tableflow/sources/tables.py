@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -100,6 +101,16 @@ def released(spark: SparkSession, name: str) -> dict[str, list[str]]:
     return _newest_release(spark, name)["tables"]
 
 
+def released_if_any(spark: SparkSession, name: str) -> dict[str, list[str]]:
+    """The folders of each table in the newest release; none before the first."""
+    try:
+        return released(spark, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+
+
 def releases(spark: SparkSession, name: str) -> list[dict[str, list[str]]]:
     """The folders of each table in every release so far; one record for each."""
     records = spark.read.schema(_RELEASE).parquet(f"{_versions(spark, name)}/*")
