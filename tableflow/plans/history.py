@@ -80,7 +80,7 @@ def extend_history(lines: DataFrame, name: str) -> DataFrame:
     if before and new_files.isEmpty():
         return tables.open_release(spark, name)[name]
 
-    _without_repeated(lines, new_lines, new_files, known).write.partitionBy("bucket").parquet(f"{folder}/daily")
+    _without_repeated(lines, new_files, known).write.partitionBy("bucket").parquet(f"{folder}/daily")
     daily = spark.read.schema(f"{', '.join(f'{c} string' for c in SONG)}, date date, popularity int, bucket int").parquet(f"{folder}/daily")
     touched = {r.bucket for r in daily.select("bucket").distinct().collect()}
     stored = before.get(name, [])
@@ -99,7 +99,7 @@ def extend_history(lines: DataFrame, name: str) -> DataFrame:
     return tables.release(spark, name, parts, {name: StructType.fromDDL(PERIODS), f"{name}_files": known.schema})[name]
 
 
-def _without_repeated(lines: DataFrame, new_lines: DataFrame, new_files: DataFrame, known: DataFrame) -> DataFrame:
+def _without_repeated(lines: DataFrame, new_files: DataFrame, known: DataFrame) -> DataFrame:
     """What new files say for each date, without those that repeat another; ``bucket`` is the song's.
 
     Of the known files, only those with the fingerprint of a new one are read again.
@@ -107,7 +107,8 @@ def _without_repeated(lines: DataFrame, new_lines: DataFrame, new_files: DataFra
     alike = known.join(new_files, ["n_lines", "h1", "h2"], "left_semi")
     compared = lookup_join(lines, alike.select("file_name").unionByName(new_files.select("file_name")), "file_name", "left_semi")
     repeated = loading.duplicate_deliveries(compared).select("file_name")
-    return daily_popularity(lookup_join(new_lines, repeated, "file_name", "left_anti")).withColumn("bucket", bucket_of())
+    taken = new_files.join(repeated, "file_name", "left_anti").select("file_name")
+    return daily_popularity(lookup_join(lines, taken, "file_name", "left_semi")).withColumn("bucket", bucket_of())
 
 
 def _bucket(path: str) -> int | None:
