@@ -40,7 +40,7 @@ def repaired_records(rejected: DataFrame, lines: DataFrame) -> DataFrame:
     })
     # A length too great for a number is null by now, which would pass as missing.
     whole = F.col(length).isNotNull() | raw[length].isNull()
-    typed = ef.typed_values(rewritten.where(whole))
+    typed = ef.computed_once(ef.typed_values(rewritten.where(whole)))
     for i in range(len(SONG_COLUMNS)):
         typed = typed.where(F.col(f"_ok_{i}"))
     return typed.select("file_name", F.col("record_line").cast("int").alias("line_no"), *SONG_COLUMNS)
