@@ -41,7 +41,7 @@ def test_catalog_queries_use_no_python_workers(spark, data_root, name):
     assert "EvalPython" not in plan and "MapInPandas" not in plan
 
 
-@pytest.mark.parametrize("name", ["quarantine_records", "quarantine_summary"])
+@pytest.mark.parametrize("name", ["quarantine_records", "quarantine_summary", "trace_exports"])
 def test_filters_on_parsed_records_split_no_record_again(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, str(data_root / "sf0.001")))
     assert 1 <= plan.count("regexp_extract_all") <= 2
