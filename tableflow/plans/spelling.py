@@ -83,7 +83,8 @@ def suggest_artists(songs: DataFrame, received: DataFrame) -> DataFrame:
 
     known = counted(songs, "suggested_key", "n_songs")
     unknown = lookup_join(counted(received, "artist_key", "n_received"), known.select(F.col("suggested_key").alias("artist_key")), "artist_key", "left_anti")
-    pairs = lookup_join(traced(known, "suggested_key", known_traces), traced(unknown, "artist_key", asked_traces), "trace")
+    # Each name has hundreds of traces, which take many times their stored size once broadcast: both sides are shuffled.
+    pairs = traced(known, "suggested_key", known_traces).join(traced(unknown, "artist_key", asked_traces).hint("merge"), "trace")
     pairs = pairs.select("artist_key", "suggested_key").distinct()
     near = pairs.withColumn("distance", F.levenshtein("artist_key", "suggested_key", EDITS)).where("distance > 0 and 4 * distance <= length(artist_key)")
     best = near.join(known, "suggested_key").groupBy("artist_key").agg(F.min(F.struct("distance", -F.col("n_songs"), "suggested_key")).alias("best"))

@@ -56,3 +56,10 @@ def test_suggestions_for_received_songs(spark, data_root, folder):
     source = str(data_root / folder)
     names = [[r.artist for r in read_source(spark, source, t).select("artist").collect()] for t in ("songs", "incoming_songs")]
     assert sorted(map(tuple, jobs.artist_spelling_suggestions(spark, source).collect())) == plain_suggestions(*names)
+
+
+def test_traces_are_never_broadcast(spark):
+    songs, received = (spark.createDataFrame([(name,)], "artist string") for name in ("The Same Name", "The Sane Name"))
+    plan = spelling.suggest_artists(songs, received)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "trace#" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
