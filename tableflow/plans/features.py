@@ -182,7 +182,7 @@ def export_feature_arrays(songs: DataFrame, path: str, folder: str) -> DataFrame
     The folder is Parquet, replaced on every run, and is read back.
     """
     fit, _ = fit_vocabulary(songs, ["genre"], path, one_hot=["genre"])
-    encoded = fit.apply(songs.select("artist", "song", "genre"))
+    encoded = fit.apply(spread(songs.select("artist", "song", "genre")))
     out = encoded.select(
         "artist", "song", "genre_index", vector_to_array("genre_encoded").alias("genre_encoded")
     )

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tableflow.plans import features
 from tableflow.schema import SONG_SCHEMA
 from tableflow.session import spread
 from tableflow.sources import export_files
@@ -47,3 +48,9 @@ def test_records_of_one_row_group_are_taken_apart_by_all_cores(spark, one_row_gr
     lines = export_files.clean_lines(one_row_group(spark.range(4000).select(*columns)))
     found = rows_by_task(export_files.split_records(lines, export_files.marked_lines(lines)))
     assert sum(found) == 4000 and max(found) < 1000
+
+
+def test_feature_arrays_are_written_by_all_cores(spark, one_row_group, tmp_path):
+    written = features.export_feature_arrays(one_row_group(songs(spark)), str(tmp_path / "model"), str(tmp_path / "arrays"))
+    found = written.groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in found) == 4000 and max(r["count"] for r in found) < 1000
