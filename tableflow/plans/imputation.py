@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.text import normalized_key
 from ..operators.joins import lookup_join
 from ..schema import SONG_COLUMNS, SONG_FIELDS
-from ..session import cut_lineage
+from ..session import cut_lineage, spread
 
 NUMBERS = {name: kind for name, kind in SONG_FIELDS if kind in ("int", "double")}
 
@@ -49,6 +49,7 @@ def fill_with_medians(songs: DataFrame) -> DataFrame:
     values never count. Only artists that lack a number are looked at.
     """
     values = F.array(*[F.struct(F.lit(name).alias("column"), F.when(~is_missing(name), F.col(name).cast("double")).alias("value")) for name in NUMBERS])
+    songs = spread(songs)
     long = songs.select(normalized_key(F.col("artist")).alias("artist_key"), F.explode(values).alias("number")).select("artist_key", "number.*")
     counts = cut_lineage(long.groupBy("artist_key", "column", "value").agg(F.count("*").alias("n")))
     present = counts.where("value is not null")

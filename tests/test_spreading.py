@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tableflow.plans import features
-from tableflow.schema import SONG_SCHEMA
+from tableflow.plans import features, imputation
+from tableflow.schema import SONG_COLUMNS, SONG_SCHEMA
 from tableflow.session import spread
 from tableflow.sources import export_files
 
@@ -54,3 +54,9 @@ def test_feature_arrays_are_written_by_all_cores(spark, one_row_group, tmp_path)
     written = features.export_feature_arrays(one_row_group(songs(spark)), str(tmp_path / "model"), str(tmp_path / "arrays"))
     found = written.groupBy("_metadata.file_path").count().collect()
     assert sum(r["count"] for r in found) == 4000 and max(r["count"] for r in found) < 1000
+
+
+def test_missing_numbers_are_filled_by_all_cores(spark, one_row_group):
+    filled = imputation.fill_with_medians(one_row_group(songs(spark))).select(*SONG_COLUMNS)
+    found = rows_by_task(filled)
+    assert sum(found) == 4000 and max(found) < 1000
