@@ -50,6 +50,14 @@ def test_records_of_one_row_group_are_taken_apart_by_all_cores(spark, one_row_gr
     assert sum(found) == 4000 and max(found) < 1000
 
 
+def test_records_are_dealt_without_a_sort(spark):
+    columns = "'f' as file_name", "timestamp '2024-01-01' as landed_at", "cast(id + 1 as int) as line_no", "'a,b\\r' as text"
+    lines = export_files.clean_lines(spark.range(3).selectExpr(*columns))
+    records = export_files.split_records(lines, export_files.marked_lines(lines))
+    assert "RoundRobinPartitioning" not in records._jdf.queryExecution().toString()
+    assert [r.text for r in records.collect()] == ["a,b"] * 3
+
+
 def test_feature_arrays_are_written_by_all_cores(spark, one_row_group, tmp_path):
     written = features.export_feature_arrays(one_row_group(songs(spark)), str(tmp_path / "model"), str(tmp_path / "arrays"))
     found = written.groupBy("_metadata.file_path").count().collect()
