@@ -146,3 +146,10 @@ def test_few_or_no_songs(spark, tmp_path):
     assert sound.similar_songs(three, none, str(tmp_path / "d")).isEmpty()
     found = sound.similar_songs(three, three, str(tmp_path / "e")).collect()
     assert sorted((r.title_key, r.similar_title_key, r.distance) for r in found) == [(a, b, 0.0) for a in "xyz" for b in "xyz" if a != b]
+
+
+def test_songs_beyond_reach_are_left_out(spark):
+    songs = spark.createDataFrame([(i, [float(i)], 0) for i in range(9)], "song_id long, point array<double>, cell long")
+    asked = spark.createDataFrame([(7, 0, [0.0], 2.5, 0)], "query_id long, own_id long, point array<double>, reach double, cell long")
+    found = sound.nearest_within(asked, songs, 5, 10, 4).collect()
+    assert sorted(tuple(r) for r in found) == [(7, 1, 1.0), (7, 2, 2.0)]
