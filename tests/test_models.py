@@ -119,6 +119,20 @@ def test_clusters_are_close_and_stable(spark, data_root, folder):
     assert own.sum() <= 1.1 * least
 
 
+def test_clusters_fitted_on_grouped_points_hold_for_all_rows(spark, data_root, tmp_path):
+    songs = read_source(spark, str(data_root / "sf0.001"), "songs")
+    plain = songs.select(*[F.coalesce(F.nanvl(m, F.lit(0.0)), F.lit(0.0)).alias(m) for m in ("energy", "valence")])
+    groups = sound.grouped_points(plain, 100)
+    total = groups.agg(F.sum("_n"), F.sum(F.col("_n") * F.col("energy")), F.count("*")).first()
+    assert total[0] == songs.count() and 8 < total[2] <= 110
+    assert total[1] == pytest.approx(plain.agg(F.sum("energy")).first()[0])
+    found = sound.sound_clusters(songs, str(tmp_path / "points"), most_groups=100).collect()
+    points, cluster = scaled(found, sound.measure_scales(songs)), np.array([r.cluster for r in found])
+    assert len(found) == songs.count() and set(cluster) == set(range(8))
+    apart = ((points[:, None] - np.array([points[cluster == c].mean(axis=0) for c in range(8)])) ** 2).sum(axis=2)
+    assert (apart[np.arange(len(points)), cluster] <= apart.min(axis=1) + 1e-9).mean() >= 0.99
+
+
 @pytest.mark.parametrize(("folder", "options"), [("sf0.01", {}), ("odd", {"cell_songs": 50, "sample": 300}), ("sf0.001", {"most_cells": 1})])
 def test_similar_songs_are_nearly_the_nearest(spark, data_root, folder, options):
     source = str(data_root / folder)
