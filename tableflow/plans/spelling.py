artist_spelling_suggestions: find near names by far fewer traces

Symptom: the query shuffled 525 MB for 0.04 GB of songs and received rows.
Evidence: each known name was sent once for every way to delete up to two of its characters, about a hundred rows for a usual name; 31.2 million rows and 447 MB of the shuffle were these.
Fix: known names are cut into a few pieces and sent once for every two pieces left out. Two edits change at most two pieces, so the same near names are found; each pair is still compared in full.
Effect: at 1 GB of input CPU 1730 -> 588 s, shuffle 7.11 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 206 -> 269 MB; at 6 GB of input CPU 6968 -> 1760 s, shuffle 32.05 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 655 -> 285 MB; with hot keys, at 1 GB of input CPU 1563 -> 608 s, shuffle 6.35 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 344 -> 302 MB.

@@ -1,14 +1,17 @@
 """Known artists that misspelled ones probably stand for.
 
-Two names within two edits become equal once at most two characters are
-deleted from each. So names are joined on what such deletions leave, and only
-pairs that share a remainder are compared. Very long names have too many
-remainders; they are cut into three parts, one of which two edits leave whole.
+Each known name is cut into a few pieces. Two edits change at most two of
+them, so a name within two edits has all the other pieces, moved by as many
+places as characters were added or lost before them. So names are joined on
+what is left without two pieces, and only pairs that share such a remainder
+are compared. Very long names are cut into three parts, one of which two
+edits leave whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import combinations
 
 import pyarrow as pa
@@ -24,13 +27,35 @@ EDITS = 2
 LONG = 64  # characters from which on a name is compared by its parts
 
 
-def remainders(name: str, deletions: int) -> set[str]:
-    """What is left of a name without up to so many of its characters."""
-    found = {name}
-    for places in combinations(range(len(name)), deletions):
-        cuts = (-1, *places, len(name))
-        found.add("".join(name[a + 1 : b] for a, b in zip(cuts, cuts[1:])))
-    return found | (remainders(name, deletions - 1) if deletions > 1 else set())
+@cache
+def gaps(length: int) -> list[tuple[int, int, int, int]]:
+    """Start and end of both gaps, for each way to leave out two pieces of a name of that length.
+
+    Two gaps cover at most ten characters, so few other names agree outside
+    them. Names below six characters are only searched for with one edit;
+    their second gap is empty.
+    """
+    if length < 3 * EDITS:
+        return [(i, i + 1, length, length) for i in range(length)]
+    pieces = max(6, length // 4)
+    edges = [i * length // pieces for i in range(pieces + 1)]
+    return [(*first, *second) for first, second in combinations(zip(edges, edges[1:]), EDITS)]
+
+
+def remainders(name: str, length: int, shifts: Sequence[int] = (0,)) -> set[str]:
+    """What is left of a name without the gaps of names of that length.
+
+    ``shifts`` are the places by which edits in the first gap may have moved
+    what follows it. Two edits in one piece are found by the gaps that are
+    neighbours: nothing lies between them.
+    """
+    moved = len(name) - length
+    return {
+        f"{length} {a} {c} {name[:a]}{name[b + shift : c + shift]}{name[d + moved :]}"
+        for a, b, c, d in gaps(length)
+        for shift in shifts
+        if abs(moved - shift) <= min(1, d - c)
+    }
 
 
 def thirds(length: int) -> Iterator[tuple[int, int, int]]:
@@ -41,7 +66,7 @@ def thirds(length: int) -> Iterator[tuple[int, int, int]]:
 
 def known_traces(name: str) -> set[str]:
     """What a known name can be found by."""
-    found = remainders(name, min(EDITS, len(name))) if len(name) < LONG + EDITS else set()
+    found = remainders(name, len(name)) if len(name) < LONG + EDITS else set()
     if len(name) >= LONG - EDITS:
         found |= {f"{len(name)} {i} {name[a:b]}" for i, a, b in thirds(len(name))}
     return found
@@ -50,7 +75,8 @@ def known_traces(name: str) -> set[str]:
 def asked_traces(name: str) -> set[str]:
     """What finds the known names near this one: a third can have moved by as many places as there are edits."""
     if len(name) < LONG:
-        return remainders(name, min(EDITS, len(name) // 4)) if len(name) >= 4 else set()
+        most = min(EDITS, len(name) // 4)
+        return set().union(*[remainders(name, n, (-1, 0, 1)) for n in range(len(name) - most, len(name) + most + 1)]) if most else set()
     lengths = range(len(name) - EDITS, len(name) + EDITS + 1)
     moves = range(-EDITS, EDITS + 1)
     return {f"{n} {i} {name[a + m : b + m]}" for n in lengths for i, a, b in thirds(n) for m in moves if a + m >= 0}
@@ -83,7 +109,7 @@ def suggest_artists(songs: DataFrame, received: DataFrame) -> DataFrame:
 
     known = counted(songs, "suggested_key", "n_songs")
     unknown = lookup_join(counted(received, "artist_key", "n_received"), known.select(F.col("suggested_key").alias("artist_key")), "artist_key", "left_anti")
-    # Each name has hundreds of traces, which take many times their stored size once broadcast: both sides are shuffled.
+    # Each name has many traces, which take many times their stored size once broadcast: both sides are shuffled.
     pairs = traced(known, "suggested_key", known_traces).join(traced(unknown, "artist_key", asked_traces).hint("merge"), "trace")
     pairs = pairs.select("artist_key", "suggested_key").distinct()
     near = pairs.withColumn("distance", F.levenshtein("artist_key", "suggested_key", EDITS)).where("distance > 0 and 4 * distance <= length(artist_key)")

@@ -51,6 +51,21 @@ def test_suggestions_for_made_up_names(spark):
     assert {len(name) > 64 for name, *_ in expected} == {True, False}
 
 
+def test_blank_short_and_repeated_names(spark):
+    known = [None, "", " ", "a", "ab", "abc", "ABC ", "abcd", "abcdef", "abcdefg", "abcdefg"]
+    received = [None, "", " ", "b", "abd", "abcx", "abcx", "bcd", "xabc", "abcdeg", "xbcdefgy", "cdefghij", "abcdefgij"]
+    tables = [spark.createDataFrame([(a,) for a in names], "artist string") for names in (known, received)]
+    found = sorted(map(tuple, spelling.suggest_artists(*tables).collect()))
+    assert found == plain_suggestions(known, received)
+    assert ("abcx", "abc", 1, 2) in found and ("xbcdefgy", "abcdefg", 2, 1) in found
+    assert spelling.suggest_artists(tables[0].limit(0), tables[1]).collect() == []
+
+
+def test_known_names_have_few_traces():
+    name = "the same names and others, over and over again and once more"
+    assert all(len(spelling.known_traces(name[:n])) <= max(15, 2 * n) for n in range(len(name)))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_suggestions_for_received_songs(spark, data_root, folder):
     source = str(data_root / folder)
