impute_missing_numbers: sort by artist only the numbers that an artist lacks

Symptom: the query shuffled 1077 MB for 0.04 GB of songs.
Evidence: all 13 numbers of each song were counted by artist (12 million rows, 338 MB) before artists without gaps were dropped; the rest was moved again for each step of the median, and whole songs were dealt out even when complete.
Fix: artists are joined first, with the columns they lack, and only those numbers are counted. Medians of the whole catalog are sought between approximate quantiles on both sides. Sums and join in the median share one shuffle and sort. Complete songs are written where they are read.
Effect: at 1 GB of input CPU 2119 -> 1012 s, shuffle 9.00 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 2.40 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 369 -> 373 MB; at 6 GB of input CPU 9336 -> 4166 s, shuffle 58.91 -> 24.45 GB, spill 0.12 -> 0.00 GB, read 6.54 -> 14.30 GB, longest task 53 -> 17 s, peak JVM execution memory of a task 914 -> 542 MB; with hot keys, at 1 GB of input CPU 1717 -> 954 s, shuffle 8.02 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 2.37 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 337 -> 372 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +40,29 @@ def medians(counts: DataFrame, *keys: str) -> DataFrame:
         F.expr("(sum(in_part) over (partition by {}) + 1) div 2".format(", ".join(f"`{key}`" for key in keys))).alias("middle"),
     )
     holding = parts.where("before < middle and middle <= before + in_part").select(*keys, "part", (F.col("middle") - F.col("before")).alias("place"))
-    reached = ranged.join(holding, [*keys, "part"]).withColumn("reached", F.sum("n").over(group.orderBy("value")))
-    return reached.where("reached >= place").groupBy(*keys).agg(F.min("value").alias("median"))
+    # Sums within the ranges need the order that the join needs, so rows are moved and sorted once for both.
+    reached = ranged.withColumn("reached", F.sum("n").over(Window.partitionBy(*keys, "part").orderBy("value")))
+    return reached.join(holding, [*keys, "part"]).where("reached >= place").groupBy(*keys, "part").agg(F.min("value").alias("median")).drop("part")
+
+
+def overall_medians(songs: DataFrame) -> dict[str, float]:
+    """The median of each column over all songs, for columns that have any number.
+
+    Approximate quantiles enclose each median. Numbers beyond them are counted
+    as if they were equal to them: that leaves the median where it is, and only
+    few different numbers to sort.
+    """
+    numbers = {name: F.when(~is_missing(name), F.col(name).cast("double")) for name in NUMBERS}
+    around = songs.select(*[F.percentile_approx(value, [0.49, 0.51], 1000).alias(name) for name, value in numbers.items()]).first()
+    near = [
+        F.struct(F.lit(name).alias("column"), F.when(value.isNotNull(), F.greatest(F.lit(around[name][0]), F.least(F.lit(around[name][1]), value))).alias("value"))
+        for name, value in numbers.items()
+        if around[name]
+    ]
+    if not near:
+        return {}
+    counts = songs.select(F.inline(F.array(*near))).where("value is not null").groupBy("column", "value").agg(F.count("*").alias("n"))
+    return {r["column"]: r["median"] for r in medians(counts, "column").collect()}
 
 
 def fill_with_medians(songs: DataFrame) -> DataFrame:
@@ -46,21 +70,27 @@ def fill_with_medians(songs: DataFrame) -> DataFrame:
 
     Songs without an artist, and artists without any such number, take the
     median of the whole catalog; a column without numbers becomes 0. Filled
-    values never count. Only artists that lack a number are looked at.
+    values never count. Only columns in which an artist lacks a number are
+    sorted by artist, and only songs that lack one are moved to be filled.
     """
-    values = F.array(*[F.struct(F.lit(name).alias("column"), F.when(~is_missing(name), F.col(name).cast("double")).alias("value")) for name in NUMBERS])
-    songs = spread(songs)
-    long = songs.select(normalized_key(F.col("artist")).alias("artist_key"), F.explode(values).alias("number")).select("artist_key", "number.*")
-    counts = cut_lineage(long.groupBy("artist_key", "column", "value").agg(F.count("*").alias("n")))
-    present = counts.where("value is not null")
-    lacking = counts.where("value is null and artist_key is not null").select("artist_key", "column")
-    overall = {r["column"]: r["median"] for r in medians(present.groupBy("column", "value").agg(F.sum("n").alias("n")), "column").collect()}
-    by_artist = medians(present.join(lacking, ["artist_key", "column"], "left_semi"), "artist_key", "column")
+    artist_key = normalized_key(F.col("artist")).alias("artist_key")
+    incomplete = reduce(or_, map(is_missing, NUMBERS))
+    overall = overall_medians(songs)
+
+    gaps = spread(songs.where(incomplete & F.col("artist").isNotNull()).select("artist", *[is_missing(name).alias(f"lacks_{name}") for name in NUMBERS]))
+    lacking = gaps.groupBy(artist_key).agg(*[F.max(f"lacks_{name}").alias(f"lacks_{name}") for name in NUMBERS])
+    needed = lookup_join(songs.select(artist_key, *NUMBERS), lacking, "artist_key").select(
+        "artist_key", *[F.when(F.col(f"lacks_{name}") & ~is_missing(name), F.col(name).cast("double")).alias(name) for name in NUMBERS]
+    )
+    values = F.array(*[F.when(F.col(name).isNotNull(), F.struct(F.lit(name).alias("column"), F.col(name).alias("value"))) for name in NUMBERS])
+    present = spread(needed, songs).select("artist_key", F.inline(F.array_compact(values)))
+    by_artist = medians(cut_lineage(present.groupBy("artist_key", "column", "value").agg(F.count("*").alias("n"))), "artist_key", "column")
     typical = by_artist.groupBy("artist_key").agg(*[F.max(F.when(F.col("column") == name, F.col("median"))).alias(f"typical_{name}") for name in NUMBERS])
-    joined = lookup_join(songs.select(*SONG_COLUMNS, normalized_key(F.col("artist")).alias("artist_key")), typical, "artist_key", "left")
+    joined = lookup_join(spread(songs.where(incomplete)).select(*SONG_COLUMNS, artist_key), typical, "artist_key", "left")
 
     def filled(name: str) -> Column:
         typical = F.coalesce(F.col(f"typical_{name}"), F.lit(overall.get(name, 0.0))).cast(NUMBERS[name])
         return F.when(is_missing(name), typical).otherwise(F.col(name)).alias(name)
 
-    return joined.select(*[filled(name) if name in NUMBERS else F.col(name) for name in SONG_COLUMNS])
+    completed = joined.select(*[filled(name) if name in NUMBERS else F.col(name) for name in SONG_COLUMNS])
+    return songs.where(~incomplete).select(*SONG_COLUMNS).unionByName(completed)

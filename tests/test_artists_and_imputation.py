@@ -1,6 +1,7 @@
 """Artist circles and filled numbers against plain Python readings of the same songs."""
 
 import math
+import random
 import re
 from collections import defaultdict
 
@@ -94,3 +95,29 @@ def test_columns_without_any_number_become_zero(spark):
     songs = spark.createDataFrame([row(artist="A", year=1), row(artist=" a", year=4), row(artist="a"), row(), row(artist="b", tempo=math.nan), row(artist="b", year=9)], SONG_SCHEMA)
     assert sorted(repr(tuple(r)) for r in imputation.fill_with_medians(songs).collect()) == plain_fill(songs.collect())
     assert imputation.fill_with_medians(songs.limit(0)).collect() == []
+
+
+def test_medians_of_all_songs_are_found_among_few_numbers(spark, monkeypatch):
+    rng = random.Random(2)
+    odd = [None, math.nan, math.inf, -math.inf, -0.0, 90.5]
+    row = lambda: {"artist": rng.choice([None, "A", " a", "b", "É", "e\u0301", ""]), "tempo": rng.choice([*odd, *[rng.gauss(100, 30) for _ in odd]]), "duration_ms": rng.choice([None, rng.randint(1, 10**6)]), "key": 3, "song": "x"}
+    songs = [tuple(map(r.get, SONG_COLUMNS)) for r in (row() for _ in range(3000))]
+    songs = spark.createDataFrame(songs + songs[:500], SONG_SCHEMA)
+    sorted_numbers, medians = {}, imputation.medians
+
+    def counted(counts, *keys):
+        sorted_numbers[keys] = counts.count()
+        return medians(counts, *keys)
+
+    monkeypatch.setattr(imputation, "medians", counted)
+    assert sorted(repr(tuple(r)) for r in imputation.fill_with_medians(songs).collect()) == plain_fill(songs.collect())
+    assert sorted_numbers["column",] < 200
+
+
+def test_songs_without_gaps_are_not_moved(spark):
+    full = tuple({"string": "a", "boolean": True, "int": 1, "double": 0.5}[kind] for _, kind in SONG_FIELDS)
+    songs = spark.createDataFrame([full] * 20, SONG_SCHEMA)
+    filled = imputation.fill_with_medians(songs)
+    place = "spark_partition_id()"
+    assert filled.selectExpr(place).distinct().count() == songs.selectExpr(place).distinct().count()
+    assert list(map(tuple, filled.collect())) == [full] * 20
